@@ -60,3 +60,35 @@ def clean_lines(raw: DataFrame) -> DataFrame:
         else:
             cols.append(null_token_to_null(c).alias(f))
     return raw.select(*cols, "src_file", "delivered_at")
+
+
+def _number_sql(field: str, sql_type: str) -> str:
+    digits = f"TRY_CAST(regexp_extract({field}, '^-?([0-9]+)', 1) AS HUGEINT)"
+    round_up = f"CASE WHEN regexp_extract({field}, '\\.([0-9])', 1) >= '5' THEN 1 ELSE 0 END"
+    sign = f"CASE WHEN starts_with({field}, '-') THEN -1 ELSE 1 END"
+    return (
+        f"CASE WHEN regexp_full_match({field}, '-?[0-9]+(\\.[0-9]+)?') "
+        f"THEN TRY_CAST({sign} * ({digits} + {round_up}) AS {sql_type}) END"
+    )
+
+
+def _text_sql(expr: str) -> str:
+    return f"CASE WHEN ({expr}) IN ('\\N', 'NULL') THEN NULL ELSE ({expr}) END"
+
+
+def _clean_lines_sql() -> str:
+    cols = []
+    for f in CSV_FIELDS:
+        if f in NUMBER_FIELDS:
+            cols.append(f"{_number_sql(f, 'BIGINT' if f == 'id' else 'INTEGER')} AS {f}")
+        elif f == "medal":
+            stripped = "CASE WHEN ends_with(medal, chr(13)) THEN left(medal, length(medal) - 1) ELSE medal END"
+            cols.append(f"{_text_sql(stripped)} AS medal")
+        else:
+            cols.append(f"{_text_sql(f)} AS {f}")
+    cols += ["src_file", "timezone('UTC', delivered_at) AS delivered_at"]
+    return "SELECT " + ",\n       ".join(cols) + "\nFROM result_lines"
+
+
+# The cleaning of ``clean_lines`` as a DuckDB query over the text table ``result_lines``.
+CLEAN_LINES_SQL = _clean_lines_sql()

@@ -12,38 +12,38 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows are spread over this many hash buckets before numbering, so numbering never
-# funnels a table through one task.
-ID_BUCKETS = 64
+from podium.session import checkpoint_root
 
+# Row numbers live in the low bits of monotonically_increasing_id; the partition index
+# sits above them.
+_PARTITION_SHIFT = 33
 
-def assign_ids(df: DataFrame, order_cols: Sequence[str], id_col: str, buckets: int = ID_BUCKETS) -> DataFrame:
-    """Give each row of a distinct table an id 1..N, deterministic for the same rows.
 
-    Rows are hashed on ``order_cols`` into buckets, numbered within a bucket in
-    ``order_cols`` order (NULLs first), and offset by the sizes of the lower buckets.
-    Only the bucket sizes (at most ``buckets`` rows) are ever gathered in one place.
+def assign_ids(df: DataFrame, order_cols: Sequence[str], id_col: str) -> DataFrame:
+    """Number the rows of a distinct table 1..N in ``order_cols`` order (NULLs first).
+
+    A distributed sort orders the rows; each sorted partition numbers its own rows, and
+    partition offsets come from the per-partition row counts (one row per partition).
+    The sorted, numbered rows are materialised once so the counts and the numbers come
+    from the same run. Ids are the same for the same rows, whatever the partitioning.
     ``df`` must be distinct on ``order_cols``.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    numbered = df.withColumn("__bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets))).withColumn(
-        "__rank", F.row_number().over(Window.partitionBy("__bucket").orderBy(*order))
-    )
-    sizes = numbered.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
+    numbered = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
+    numbered = numbered.withColumn("__part", F.shiftright("__mid", _PARTITION_SHIFT))
+    checkpoint_root(df.sparkSession)
+    numbered = numbered.checkpoint(eager=True)
+    sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.select(
-        "__bucket",
+        "__part",
         F.coalesce(
-            F.sum("__size").over(
-                Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("__offset"),
     )
-    out = numbered.join(F.broadcast(offsets), "__bucket")
-    return out.select(
-        (F.col("__offset") + F.col("__rank")).cast("bigint").alias(id_col),
-        *df.columns,
-    )
+    within = F.col("__mid") - F.shiftleft(F.col("__part"), _PARTITION_SHIFT)
+    out = numbered.join(F.broadcast(offsets), "__part")
+    return out.select((F.col("__offset") + within + F.lit(1)).cast("bigint").alias(id_col), *df.columns)
 
 
 def any_null(cols: Sequence[str]) -> Column:
