@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.plans import normalise, reports, scoped
+from podium.plans import delivery, normalise, reports, scoped, validation
 from podium.sources.delivery import load_results_csv as _clean_delivery
+from podium.sources.delivery import read_result_lines
 from podium.sources.store import Model
 
 
@@ -171,3 +172,64 @@ def build_athlete_game(spark: SparkSession, root: str) -> DataFrame:
 
 def build_athlete_event_medal(spark: SparkSession, root: str) -> DataFrame:
     return normalise.build_model(_clean_delivery(spark, root)).athlete_event_medal
+
+
+# Delivery: checks, validation and refresh.
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_primary_key(_clean_delivery(spark, root))
+
+
+def check_text_width(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_text_width(_clean_delivery(spark, root))
+
+
+def check_stored_model(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_stored_model(_model(spark, root))
+
+
+def check_delivery_references(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_delivery_references(_clean_delivery(spark, root), _model(spark, root))
+
+
+def validate_model(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_model(_clean_delivery(spark, root))
+
+
+def refresh_model(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a model store under the checkpoint folder from the delivery under ``root``."""
+    store = delivery.scratch_folder(spark, "model")
+    return validation.refresh_model(spark, _clean_delivery(spark, root), store)
+
+
+def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    return validation.quarantine_bad_lines(read_result_lines(spark, root))
+
+
+# Delivery: duplicates, lateness, sampling and merging.
+def dedupe_lines(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.dedupe_lines(_clean_delivery(spark, root))
+
+
+def late_lines(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.late_lines(_clean_delivery(spark, root))
+
+
+def sample_lines_by_edition(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.sample_lines_by_edition(_clean_delivery(spark, root))
+
+
+def athlete_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.athlete_identity_conflicts(_clean_delivery(spark, root), _model(spark, root).athletes)
+
+
+def medal_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.medal_corrections(_clean_delivery(spark, root), _model(spark, root))
+
+
+def upsert_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """The stored results as merging the delivery under ``root`` would leave them."""
+    return delivery.merge_results(_clean_delivery(spark, root), _model(spark, root))
+
+
+def delivery_medal_table(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.delivery_medal_table(_clean_delivery(spark, root))
