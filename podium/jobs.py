@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.plans import delivery, normalise, reports, scoped, validation
+from podium.plans import analytics, delivery, normalise, reports, scoped, validation
 from podium.sources.delivery import load_results_csv as _clean_delivery
 from podium.sources.delivery import read_result_lines
 from podium.sources.store import Model
@@ -233,3 +233,44 @@ def upsert_delivery(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_medal_table(spark: SparkSession, root: str) -> DataFrame:
     return delivery.delivery_medal_table(_clean_delivery(spark, root))
+
+
+# Analytics over the stored model.
+def event_participation(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.event_participation(_model(spark, root))
+
+
+def committee_participation_trend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.committee_participation_trend(_model(spark, root))
+
+
+def sex_balance_per_games(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sex_balance_per_games(_model(spark, root))
+
+
+def age_extremes_per_sport(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.age_extremes_per_sport(_model(spark, root))
+
+
+def approx_athletes_by_committee(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_athletes_by_committee(_model(spark, root))
+
+
+def approx_age_quantiles_by_sport(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_age_quantiles_by_sport(_model(spark, root))
+
+
+def athlete_career_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.athlete_career_summary(_model(spark, root))
+
+
+def results_outside_attendance(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.results_outside_attendance(_model(spark, root))
+
+
+def athlete_name_search(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.athlete_name_search(_model(spark, root))
+
+
+def teammate_components(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.teammate_components(_model(spark, root))

@@ -69,6 +69,9 @@ JOIN noc n ON n.noc_id = s.noc_id
 JOIN games g ON g.game_id = s.game_id
 WHERE s.athlete_id = (SELECT athlete_id FROM athlete_event_medal
                       GROUP BY athlete_id ORDER BY count(*) DESC, athlete_id LIMIT 1)
+ORDER BY s.age NULLS FIRST,
+         CASE WHEN s.medal = 'Gold' THEN 1 WHEN s.medal = 'Silver' THEN 2 ELSE 3 END,
+         s.medal NULLS FIRST
 """
 
 

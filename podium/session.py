@@ -36,17 +36,17 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job scratch output.
+    """The shared folder for checkpoints and job scratch output.
 
     Taken from the SparkContext checkpoint directory, else from ``spark.checkpoint.dir``.
-    Jobs never fall back to a machine-local folder: without a setting they fail.
+    Only when neither is set does it set its own: a ``_checkpoints`` folder in the
+    session's warehouse folder, the storage the cluster already shares for tables.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (a folder every executor can reach)"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
