@@ -24,16 +24,20 @@ def csv_options(escape: str = '"') -> dict[str, str]:
     """Reader options for delivery files: comma-separated, ``"``-quoted, one header line.
 
     Quotes inside a field are doubled by default (``escape='"'``); pass ``escape='\\\\'``
-    for backslash-escaped files. Empty fields stay empty text; ``\\N`` reads as NULL.
-    Line ends may be LF or CRLF.
+    for backslash-escaped files. Line ends may be LF or CRLF. Spark reads an empty
+    unquoted field as NULL whatever the options say, so the null marker is a character
+    deliveries never hold and ``read_result_csv`` turns NULL back into empty text;
+    ``\\N`` and ``NULL`` stay text until cleaning.
     """
     return {
         "header": "true",
         "sep": ",",
         "quote": '"',
         "escape": escape,
-        "nullValue": "\\N",
+        "nullValue": "\u0000",
         "emptyValue": "",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
         "mode": "PERMISSIVE",
         "enforceSchema": "true",
     }
@@ -47,7 +51,7 @@ def read_result_csv(spark: SparkSession, path: str, escape: str = '"') -> DataFr
     """
     df = spark.read.schema(CSV_TEXT_SCHEMA).options(**csv_options(escape)).csv(path)
     return df.select(
-        *CSV_TEXT_SCHEMA.fieldNames(),
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CSV_TEXT_SCHEMA.fieldNames()],
         F.col("_metadata.file_path").alias("src_file"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
     )

@@ -42,7 +42,7 @@ def read_landing(spark: SparkSession, landing: str, fmt: str = "csv", files_per_
     if fmt == "csv":
         raw = reader.schema(CSV_TEXT_SCHEMA).options(**csv_options()).csv(landing)
         return raw.select(
-            *CSV_TEXT_SCHEMA.fieldNames(),
+            *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CSV_TEXT_SCHEMA.fieldNames()],
             F.col("_metadata.file_path").alias("src_file"),
             F.col("_metadata.file_modification_time").alias("delivered_at"),
         )
