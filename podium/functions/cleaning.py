@@ -28,15 +28,17 @@ def text_to_integer(c: Column, dtype: str = "bigint") -> Column:
     """Parse delivered number text and round it to the nearest integer, halves away from zero.
 
     The rounding is done on the digits themselves (whole part plus one when the first
-    fractional digit is 5 or more), so it is exact for any length of fraction.
-    Empty text, tokens, junk such as ``abc`` or ``1,80`` and values too large for
-    ``dtype`` become NULL.
+    fractional digit is 5 or more), so it is exact for any length of fraction. Once the
+    text matches the number pattern, plain string functions split it (no regex capture
+    groups per value). Empty text, tokens, junk such as ``abc`` or ``1,80`` and values
+    too large for ``dtype`` become NULL.
     """
     matched = c.rlike(NUMBER_PATTERN)
-    negative = F.regexp_extract(c, NUMBER_PATTERN, 1) == "-"
-    whole = F.regexp_extract(c, NUMBER_PATTERN, 2).try_cast("bigint")
-    first_fraction_digit = F.substring(F.regexp_extract(c, NUMBER_PATTERN, 3), 1, 1)
-    round_up = F.when(first_fraction_digit >= "5", F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+    negative = c.startswith("-")
+    unsigned = F.when(negative, F.substring(c, 2, 1 << 30)).otherwise(c)
+    whole = F.substring_index(unsigned, ".", 1).try_cast("bigint")
+    fraction = F.when(unsigned.contains("."), F.substring_index(unsigned, ".", -1)).otherwise(F.lit(""))
+    round_up = F.when(F.substring(fraction, 1, 1) >= "5", F.lit(1)).otherwise(F.lit(0)).cast("bigint")
     magnitude = F.try_add(whole, round_up)
     value = F.when(negative, -magnitude).otherwise(magnitude)
     result = F.when(matched, value)

@@ -171,7 +171,10 @@ def build_athlete_game(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_athlete_event_medal(spark: SparkSession, root: str) -> DataFrame:
-    return normalise.build_model(_clean_delivery(spark, root)).athlete_event_medal
+    flat = _clean_delivery(spark, root)
+    sports, games = normalise.build_sports(flat), normalise.build_games(flat)
+    events = normalise.build_sport_events(flat, sports, games)
+    return normalise.build_athlete_event_medal(flat, sports, games, events)
 
 
 # Delivery: checks, validation and refresh.

@@ -22,11 +22,19 @@ def connected_components(members: DataFrame, member: str, group: Sequence[str])
     """Label each member with the smallest member id reachable through shared groups.
 
     ``members`` has one row per (member, group) link; ``group`` names the group key
-    columns. Returns (member, component) for every member in ``members``.
+    columns. Returns (member, component) for every member in ``members``. Groups with a
+    single member link nobody and are dropped before the rounds start.
     """
     links = members.select(member, *group).distinct()
-    links = materialize(links)
-    labels = materialize(links.select(member).distinct().withColumn("label", F.col(member)))
+    sizes = links.groupBy(*group).agg(F.count(F.lit(1)).alias("__members"), F.min(member).alias("__first"))
+    shared = sizes.where(F.col("__members") > 1)
+    links = materialize(links.join(shared.select(*group), list(group), "left_semi"))
+    # First round: every member takes the smallest first-member of its groups.
+    labels = materialize(
+        links.join(shared.select(*group, "__first"), list(group))
+        .groupBy(member)
+        .agg(F.min("__first").alias("label"))
+    )
     while True:
         group_min = links.join(labels, member).groupBy(*group).agg(F.min("label").alias("group_label"))
         offered = (
@@ -35,19 +43,21 @@ def connected_components(members: DataFrame, member: str, group: Sequence[str])
             .agg(F.min("group_label").alias("offered"))
         )
         stepped = labels.join(offered, member, "left").select(
-            member, F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label")
+            member,
+            F.col("label").alias("before"),
+            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
         )
-        parents = stepped.select(F.col(member).alias("label"), F.col("label").alias("parent_label"))
+        parents = labels.select(F.col(member).alias("label"), F.col("label").alias("parent_label"))
         jumped = stepped.join(parents, "label", "left").select(
-            member, F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label")
+            member,
+            "before",
+            F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label"),
         )
         jumped = materialize(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "before"), member)
-            .where(F.col("label") != F.col("before"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
+        labels = jumped.drop("before")
         if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+            all_members = members.select(member).distinct()
+            return all_members.join(labels, member, "left").select(
+                member, F.coalesce(F.col("label"), F.col(member)).alias("component")
+            )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.cleaning import CLEAN_LINES_SQL
-from podium.operators.joins import materialize, sized_lookup
+from podium.operators.joins import sized_lookup
 from podium.operators.keys import assign_ids
 from podium.sources.store import Model
 
@@ -47,17 +47,26 @@ def build_sports(flat: DataFrame) -> DataFrame:
     return assign_ids(names, ["name"], "sport_id")
 
 
-def _with_sport_and_games(lines: DataFrame, sports: DataFrame, games: DataFrame) -> DataFrame:
-    sport_ids = sized_lookup(sports.select(F.col("name").alias("sport"), "sport_id"))
-    game_ids = sized_lookup(games.select(*EDITION, "game_id"))
+def _lookup(table: DataFrame, sized: bool) -> DataFrame:
+    """A reference table ready to join: size-checked here unless the caller already did."""
+    return table if sized else sized_lookup(table)
+
+
+def _with_sport_and_games(lines: DataFrame, sports: DataFrame, games: DataFrame, sized: bool) -> DataFrame:
+    sport_ids = _lookup(sports.select(F.col("name").alias("sport"), "sport_id"), sized)
+    game_ids = _lookup(games.select(*EDITION, "game_id"), sized)
     return lines.join(sport_ids, "sport").join(game_ids, EDITION)
 
 
-def build_sport_events(flat: DataFrame, sports: DataFrame, games: DataFrame) -> DataFrame:
-    """Every distinct event name per built sport and edition, numbered by (game, sport, name)."""
+def build_sport_events(flat: DataFrame, sports: DataFrame, games: DataFrame, sized: bool = False) -> DataFrame:
+    """Every distinct event name per built sport and edition, numbered by (game, sport, name).
+
+    ``sized``: the reference tables were already materialised and size-checked
+    (``sized_lookup``), so they are joined as given.
+    """
     lines = flat.select("event", "sport", *EDITION).distinct()
     events = (
-        _with_sport_and_games(lines, sports, games)
+        _with_sport_and_games(lines, sports, games, sized)
         .select(F.col("event").alias("event_name"), "sport_id", "game_id")
         .distinct()
     )
@@ -74,7 +83,11 @@ def _athlete_lines(flat: DataFrame, columns: list[str], athletes: DataFrame | No
 
 
 def build_athlete_game(
-    flat: DataFrame, games: DataFrame, noc: DataFrame, athletes: DataFrame | None = None
+    flat: DataFrame,
+    games: DataFrame,
+    noc: DataFrame,
+    athletes: DataFrame | None = None,
+    sized: bool = False,
 ) -> DataFrame:
     """Every distinct (athlete, edition, measures, team) of the lines.
 
@@ -82,8 +95,8 @@ def build_athlete_game(
     non-null id is known, so it may be left out.
     """
     lines = _athlete_lines(flat, [*EDITION, "age", "height", "weight", "noc", "team"], athletes)
-    game_ids = sized_lookup(games.select(*EDITION, "game_id"))
-    team_ids = sized_lookup(noc.select("noc", "team", "noc_id"))
+    game_ids = _lookup(games.select(*EDITION, "game_id"), sized)
+    team_ids = _lookup(noc.select("noc", "team", "noc_id"), sized)
     return lines.join(game_ids, EDITION).join(team_ids, ["noc", "team"]).select(
         "athlete_id", "game_id", "age", "height", "weight", "noc_id"
     )
@@ -95,26 +108,30 @@ def build_athlete_event_medal(
     games: DataFrame,
     sport_events: DataFrame,
     athletes: DataFrame | None = None,
+    sized: bool = False,
 ) -> DataFrame:
     """Every distinct (athlete, event, medal), the event found by sport, edition and name."""
     lines = _athlete_lines(flat, ["sport", *EDITION, "event", "medal"], athletes)
-    event_ids = sized_lookup(
-        sport_events.select(F.col("event_name").alias("event"), "sport_id", "game_id", "event_id")
+    event_ids = _lookup(
+        sport_events.select(F.col("event_name").alias("event"), "sport_id", "game_id", "event_id"), sized
     )
     return (
-        _with_sport_and_games(lines, sports, games)
+        _with_sport_and_games(lines, sports, games, sized)
         .join(event_ids, ["event", "sport_id", "game_id"])
         .select("athlete_id", "event_id", "medal")
     )
 
 
 def build_model(flat: DataFrame) -> Model:
-    """All seven tables from one delivery. The reference tables are materialised once in
-    the checkpoint folder and reused by the fact builds."""
-    noc = materialize(build_noc(flat))
-    games = materialize(build_games(flat))
-    sports = materialize(build_sports(flat))
-    sport_events = materialize(build_sport_events(flat, sports, games))
+    """All seven tables from one delivery. Each reference table is materialised and
+    size-checked once, then joined as is by the builds that need it. Each build reads
+    only the line fields it needs and reduces them to distinct values map-side, so the
+    reference builds shuffle almost nothing.
+    """
+    noc = sized_lookup(build_noc(flat))
+    games = sized_lookup(build_games(flat))
+    sports = sized_lookup(build_sports(flat))
+    sport_events = sized_lookup(build_sport_events(flat, sports, games, sized=True))
     return Model(
         {
             "noc": noc,
@@ -122,8 +139,8 @@ def build_model(flat: DataFrame) -> Model:
             "games": games,
             "sports": sports,
             "sport_events": sport_events,
-            "athlete_game": build_athlete_game(flat, games, noc),
-            "athlete_event_medal": build_athlete_event_medal(flat, sports, games, sport_events),
+            "athlete_game": build_athlete_game(flat, games, noc, sized=True),
+            "athlete_event_medal": build_athlete_event_medal(flat, sports, games, sport_events, sized=True),
         }
     )
 
