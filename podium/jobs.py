@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.plans import analytics, delivery, normalise, publish, reports, scoped, validation
+from podium.plans import analytics, delivery, imputation, normalise, publish, reports, scoped, validation
 from podium.sources.delivery import load_results_csv as _clean_delivery
 from podium.sources.delivery import read_result_lines
 from podium.sources.store import Model
@@ -283,3 +283,7 @@ def publish_reports(spark: SparkSession, root: str) -> DataFrame:
     """Publish the fixed reports of the model under ``root`` into a fresh folder under the
     checkpoint folder; returns each report's row count."""
     return publish.publish_reports(spark, _model(spark, root), delivery.scratch_folder(spark, "published"))
+
+
+def measure_imputation(spark: SparkSession, root: str) -> DataFrame:
+    return imputation.measure_imputation(_model(spark, root))
