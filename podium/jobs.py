@@ -11,7 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.plans import analytics, delivery, imputation, normalise, publish, reports, scoped, validation
+from podium.plans import (
+    analytics,
+    delivery,
+    imputation,
+    matching,
+    medal_model,
+    normalise,
+    publish,
+    reports,
+    scoped,
+    validation,
+)
 from podium.sources.delivery import load_results_csv as _clean_delivery
 from podium.sources.delivery import read_result_lines
 from podium.sources.store import Model
@@ -287,3 +298,11 @@ def publish_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def measure_imputation(spark: SparkSession, root: str) -> DataFrame:
     return imputation.measure_imputation(_model(spark, root))
+
+
+def duplicate_athlete_matching(spark: SparkSession, root: str) -> DataFrame:
+    return matching.duplicate_athlete_matching(_model(spark, root))
+
+
+def medal_chance_model(spark: SparkSession, root: str) -> DataFrame:
+    return medal_model.medal_chance_model(_model(spark, root))
