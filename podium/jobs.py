@@ -18,6 +18,7 @@ from podium.plans import (
     matching,
     medal_model,
     normalise,
+    operations,
     publish,
     reports,
     scoped,
@@ -306,3 +307,136 @@ def duplicate_athlete_matching(spark: SparkSession, root: str) -> DataFrame:
 
 def medal_chance_model(spark: SparkSession, root: str) -> DataFrame:
     return medal_model.medal_chance_model(_model(spark, root))
+
+
+# Single relational operations on fixed instances.
+def project_alias(spark: SparkSession, root: str) -> DataFrame:
+    return operations.project_alias(_clean_delivery(spark, root))
+
+
+def filter_equal_and(spark: SparkSession, root: str) -> DataFrame:
+    return operations.filter_equal_and(_model(spark, root))
+
+
+def filter_not_equal(spark: SparkSession, root: str) -> DataFrame:
+    return operations.filter_not_equal(_model(spark, root))
+
+
+def filter_in_list(spark: SparkSession, root: str) -> DataFrame:
+    return operations.filter_in_list(_model(spark, root))
+
+
+def filter_parameter(spark: SparkSession, root: str) -> DataFrame:
+    return operations.filter_parameter(_model(spark, root))
+
+
+def filter_extreme(spark: SparkSession, root: str) -> DataFrame:
+    return operations.filter_extreme(_model(spark, root))
+
+
+def filter_scalar_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return operations.filter_scalar_lookup(_model(spark, root))
+
+
+def cte_cohort(spark: SparkSession, root: str) -> DataFrame:
+    return operations.cte_cohort(_model(spark, root))
+
+
+def join_inner(spark: SparkSession, root: str) -> DataFrame:
+    return operations.join_inner(_model(spark, root))
+
+
+def join_composite(spark: SparkSession, root: str) -> DataFrame:
+    return operations.join_composite(_clean_delivery(spark, root), _model(spark, root))
+
+
+def join_multiway(spark: SparkSession, root: str) -> DataFrame:
+    return operations.join_multiway(_model(spark, root))
+
+
+def join_left(spark: SparkSession, root: str) -> DataFrame:
+    return operations.join_left(_model(spark, root))
+
+
+def join_many_to_many(spark: SparkSession, root: str) -> DataFrame:
+    return operations.join_many_to_many(_model(spark, root))
+
+
+def join_semi(spark: SparkSession, root: str) -> DataFrame:
+    return operations.join_semi(_model(spark, root))
+
+
+def join_anti(spark: SparkSession, root: str) -> DataFrame:
+    return operations.join_anti(_model(spark, root))
+
+
+def join_not_in(spark: SparkSession, root: str) -> DataFrame:
+    return operations.join_not_in(_model(spark, root))
+
+
+def join_correlated_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return operations.join_correlated_lookup(_clean_delivery(spark, root), _model(spark, root))
+
+
+def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
+    return operations.distinct_rows(_clean_delivery(spark, root))
+
+
+def group_count(spark: SparkSession, root: str) -> DataFrame:
+    return operations.group_count(_model(spark, root))
+
+
+def global_avg(spark: SparkSession, root: str) -> DataFrame:
+    return operations.global_avg(_model(spark, root))
+
+
+def global_min_max(spark: SparkSession, root: str) -> DataFrame:
+    return operations.global_min_max(_model(spark, root))
+
+
+def conditional_count(spark: SparkSession, root: str) -> DataFrame:
+    return operations.conditional_count(_model(spark, root))
+
+
+def count_distinct(spark: SparkSession, root: str) -> DataFrame:
+    return operations.count_distinct(_model(spark, root))
+
+
+def group_having(spark: SparkSession, root: str) -> DataFrame:
+    return operations.group_having(_model(spark, root))
+
+
+def group_dependent_columns(spark: SparkSession, root: str) -> DataFrame:
+    return operations.group_dependent_columns(_model(spark, root))
+
+
+def sort_rows(spark: SparkSession, root: str) -> DataFrame:
+    return operations.sort_rows(_model(spark, root))
+
+
+def top_gold_athletes(spark: SparkSession, root: str) -> DataFrame:
+    return operations.top_gold_athletes(_model(spark, root))
+
+
+def surrogate_key(spark: SparkSession, root: str) -> DataFrame:
+    return operations.surrogate_key(_model(spark, root))
+
+
+def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    return operations.check_foreign_key(_model(spark, root))
+
+
+def blank_to_null(spark: SparkSession, root: str) -> DataFrame:
+    return operations.blank_to_null(read_result_lines(spark, root))
+
+
+def case_when(spark: SparkSession, root: str) -> DataFrame:
+    return operations.case_when(read_result_lines(spark, root))
+
+
+def text_to_int(spark: SparkSession, root: str) -> DataFrame:
+    return operations.text_to_int(read_result_lines(spark, root))
+
+
+def table_scan(spark: SparkSession, root: str) -> DataFrame:
+    return operations.table_scan(_model(spark, root))
