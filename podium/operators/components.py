@@ -1,11 +1,14 @@
 """Connected components of members linked through shared groups.
 
 Members of one group are linked to each other. Instead of emitting every pair within a
-group (quadratic in the group size), each round takes the smallest label in each group
-and hands it to all members; labels then jump to their own label's label. Rounds repeat
-until no label changes, which gives every member the smallest member id of its
-component. Each round's labels are checkpointed, so lineage stays one round deep and a
-lost executor costs at most one round.
+group (quadratic in the group size), each group contributes a star: one edge from each
+member to the group's smallest member. Components of that edge list are found with the
+alternating large-star / small-star rounds of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (SoCC 2014): each round is a few grouped minimums and joins over
+the edges, the edge count never grows, and the rounds needed grow with the logarithm of
+the component size. At the fixed point every component is a star around its smallest
+member. Each round's edges are checkpointed, so lineage stays one round deep and a lost
+executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -18,46 +21,59 @@ from pyspark.sql import functions as F
 from podium.operators.joins import materialize
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node's larger neighbours are re-linked to the smallest node of its
+    neighbourhood (itself included)."""
+    both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
+        edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
+    )
+    smallest = both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
+    return (
+        both.join(smallest, "u")
+        .where(F.col("v") > F.col("u"))
+        .select(F.col("v").alias("src"), F.col("m").alias("dst"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours are re-linked to the smallest of them."""
+    oriented = edges.select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
+    ).where(F.col("u") != F.col("v"))
+    smallest = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    neighbours = oriented.join(smallest, "u").where(F.col("v") != F.col("m")).select(
+        F.col("v").alias("src"), F.col("m").alias("dst")
+    )
+    own = smallest.select(F.col("u").alias("src"), F.col("m").alias("dst"))
+    return neighbours.unionByName(own).distinct()
+
+
 def connected_components(members: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
     """Label each member with the smallest member id reachable through shared groups.
 
     ``members`` has one row per (member, group) link; ``group`` names the group key
-    columns. Returns (member, component) for every member in ``members``. Groups with a
-    single member link nobody and are dropped before the rounds start.
+    columns. Returns (member, component) for every member in ``members``.
     """
     links = members.select(member, *group).distinct()
-    sizes = links.groupBy(*group).agg(F.count(F.lit(1)).alias("__members"), F.min(member).alias("__first"))
-    shared = sizes.where(F.col("__members") > 1)
-    links = materialize(links.join(shared.select(*group), list(group), "left_semi"))
-    # First round: every member takes the smallest first-member of its groups.
-    labels = materialize(
-        links.join(shared.select(*group, "__first"), list(group))
-        .groupBy(member)
-        .agg(F.min("__first").alias("label"))
+    firsts = links.groupBy(*group).agg(F.min(member).alias("first"))
+    edges = materialize(
+        links.join(firsts, list(group))
+        .where(F.col(member) != F.col("first"))
+        .select(F.col(member).alias("src"), F.col("first").alias("dst"))
+        .distinct()
     )
     while True:
-        group_min = links.join(labels, member).groupBy(*group).agg(F.min("label").alias("group_label"))
-        offered = (
-            links.join(group_min, list(group))
-            .groupBy(member)
-            .agg(F.min("group_label").alias("offered"))
-        )
-        stepped = labels.join(offered, member, "left").select(
-            member,
-            F.col("label").alias("before"),
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
+        stepped = materialize(_small_star(_large_star(edges)))
+        changed = (
+            stepped.join(edges, ["src", "dst"], "left_anti").limit(1).count()
+            + edges.join(stepped, ["src", "dst"], "left_anti").limit(1).count()
         )
-        parents = labels.select(F.col(member).alias("label"), F.col("label").alias("parent_label"))
-        jumped = stepped.join(parents, "label", "left").select(
-            member,
-            "before",
-            F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label"),
-        )
-        jumped = materialize(jumped)
-        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
-        labels = jumped.drop("before")
+        edges = stepped
         if changed == 0:
-            all_members = members.select(member).distinct()
-            return all_members.join(labels, member, "left").select(
-                member, F.coalesce(F.col("label"), F.col(member)).alias("component")
-            )
+            break
+    everyone = members.select(member).distinct()
+    pointers = edges.groupBy("src").agg(F.min("dst").alias("component"))
+    return everyone.join(pointers, everyone[member] == pointers["src"], "left").select(
+        member, F.coalesce(F.col("component"), F.col(member)).alias("component")
+    )
