@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from podium.functions.cleaning import CLEAN_LINES_SQL
 from podium.operators.joins import sized_lookup
 from podium.operators.keys import assign_ids
+from podium.operators.parallel import run_concurrently
 from podium.sources.store import Model
 
 EDITION = ["year", "season", "city"]
@@ -123,14 +124,21 @@ def build_athlete_event_medal(
 
 
 def build_model(flat: DataFrame) -> Model:
-    """All seven tables from one delivery. Each reference table is materialised and
-    size-checked once, then joined as is by the builds that need it. Each build reads
-    only the line fields it needs and reduces them to distinct values map-side, so the
+    """All seven tables from one delivery.
+
+    Each reference table is materialised and size-checked once (the independent ones
+    concurrently), then joined as is by the builds that need it. Each build reads only
+    the line fields it needs and reduces them to distinct values map-side, so the
     reference builds shuffle almost nothing.
     """
-    noc = sized_lookup(build_noc(flat))
-    games = sized_lookup(build_games(flat))
-    sports = sized_lookup(build_sports(flat))
+    refs = run_concurrently(
+        {
+            "noc": lambda: sized_lookup(build_noc(flat)),
+            "games": lambda: sized_lookup(build_games(flat)),
+            "sports": lambda: sized_lookup(build_sports(flat)),
+        }
+    )
+    noc, games, sports = refs["noc"], refs["games"], refs["sports"]
     sport_events = sized_lookup(build_sport_events(flat, sports, games, sized=True))
     return Model(
         {

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from podium.operators.parallel import run_concurrently
 from podium.plans import reports
 from podium.sources.store import Model
 
@@ -34,14 +35,18 @@ def publish_reports(spark: SparkSession, model: Model, out: str) -> DataFrame:
     return each report's row count, read back from what was written.
 
     Sorted reports are written range-partitioned by their sort key, so the part files,
-    read in name order, hold the rows in report order.
+    read in name order, hold the rows in report order. The reports are independent
+    jobs and are written concurrently.
     """
-    counts = []
-    for name, report in FIXED_REPORTS.items():
+    def publish_one(name: str, report) -> int:
         path = f"{out.rstrip('/')}/{name}"
         report(model).write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, PUBLISHED_SCHEMA)
+        return spark.read.parquet(path).count()
+
+    counts = run_concurrently(
+        {name: (lambda name=name, report=report: publish_one(name, report)) for name, report in FIXED_REPORTS.items()}
+    )
+    return spark.createDataFrame([(name, counts[name]) for name in FIXED_REPORTS], PUBLISHED_SCHEMA)
 
 
 PUBLISH_REPORTS_SQL = "\nUNION ALL\n".join(
