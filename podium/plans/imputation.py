@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.joins import materialize, sized_lookup
+from podium.operators.parallel import run_concurrently
 from podium.operators.relational import single_value
 from podium.sources.store import Model
 
@@ -118,9 +119,12 @@ def choose_groupings(train: DataFrame, target: str) -> tuple[list[str], list[str
     fit = materialize(train.sample(False, 1 - VALIDATION_FRACTION, seed=11))
     valid = train.join(fit.select(*KEY), KEY, "left_anti")
     by_sex, overall = _fallback(fit, target)
+    fitted = run_concurrently(
+        {i: (lambda i=i, keys=keys: _medians(fit, keys, target, f"m{i}")) for i, keys in enumerate(candidates)}
+    )
     scored = _join_medians(valid, by_sex, ["sex"])
     for i, keys in enumerate(candidates):
-        scored = _join_medians(scored, _medians(fit, keys, target, f"m{i}"), keys)
+        scored = _join_medians(scored, fitted[i], keys)
     errors = scored.agg(
         *[
             F.avg(F.abs(_clip(F.coalesce(F.col(f"m{i}"), F.col("sex_median"), overall), target) - F.col(target)))

@@ -78,7 +78,7 @@ def medal_chance_model(m: Model) -> DataFrame:
     train = rows.where(~F.col("holdout") & F.col("label").isNotNull())
     design = _design(rows, train)
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(design)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001).fit(
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001).fit(
         assembled.where(~F.col("holdout") & F.col("label").isNotNull())
     )
     scored = model.transform(assembled)
