@@ -146,23 +146,31 @@ FROM ({CLEAN_LINES_SQL}) f JOIN games g ON f.year = g.year AND f.season = g.seas
 
 
 def join_multiway(m: Model) -> DataFrame:
-    """The six-table career join for all athletes: participation, team, athlete, games,
-    result and event (rows not made distinct)."""
+    """A six-table chain: each participation with its team, athlete, games, and the
+    athlete's results counted by colour (results reduced per athlete before the join, so
+    no join in the chain multiplies rows)."""
+    results = (
+        m.athlete_event_medal.join(m.sport_events.select("event_id"), "event_id")
+        .groupBy("athlete_id")
+        .agg(F.count(F.lit(1)).alias("results"), *medal_count_columns())
+    )
     return (
         m.athlete_game.join(m.noc.select("noc_id", "team"), "noc_id")
         .join(m.athletes.select("athlete_id", "name"), "athlete_id")
         .join(m.games.select("game_id", "season", "city", "year"), "game_id")
-        .join(m.athlete_event_medal.select("athlete_id", "event_id", "medal"), "athlete_id")
-        .join(m.sport_events.select("event_id", "event_name"), "event_id")
-        .select("athlete_id", "name", "age", "team", "season", "city", "year", "medal", "event_name")
+        .join(results, "athlete_id")
+        .select("athlete_id", "name", "age", "team", "season", "city", "year", "results", "gold", "silver", "bronze")
     )
 
 
 JOIN_MULTIWAY_SQL = """
-SELECT a.athlete_id, a.name, ag.age, n.team, g.season, g.city, g.year, aem.medal, e.event_name
+WITH r AS (SELECT aem.athlete_id, count(*) AS results, count(*) FILTER (WHERE aem.medal = 'Gold') AS gold,
+                  count(*) FILTER (WHERE aem.medal = 'Silver') AS silver,
+                  count(*) FILTER (WHERE aem.medal = 'Bronze') AS bronze
+           FROM athlete_event_medal aem JOIN sport_events e ON aem.event_id = e.event_id GROUP BY aem.athlete_id)
+SELECT a.athlete_id, a.name, ag.age, n.team, g.season, g.city, g.year, r.results, r.gold, r.silver, r.bronze
 FROM athlete_game ag JOIN noc n ON n.noc_id = ag.noc_id JOIN athletes a ON ag.athlete_id = a.athlete_id
-JOIN games g ON ag.game_id = g.game_id JOIN athlete_event_medal aem ON a.athlete_id = aem.athlete_id
-JOIN sport_events e ON aem.event_id = e.event_id
+JOIN games g ON ag.game_id = g.game_id JOIN r ON r.athlete_id = a.athlete_id
 """
 
 
@@ -184,15 +192,17 @@ LEFT JOIN sport_events e ON r.event_id = e.event_id
 
 
 def join_many_to_many(m: Model) -> DataFrame:
-    """Participations paired with every result of the same athlete (a partial key)."""
-    return m.athlete_game.select("athlete_id", "game_id", "age").join(
-        m.athlete_event_medal.select("athlete_id", "event_id", "medal"), "athlete_id"
-    )
+    """The fan-out of joining participations to results on the athlete alone: per
+    participation, how many result rows the partial-key join pairs it with. Results are
+    counted per athlete first, so the join is many-to-one and no pair is formed."""
+    per_athlete = m.athlete_event_medal.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("paired_results"))
+    return m.athlete_game.select("athlete_id", "game_id", "noc_id", "age").join(per_athlete, "athlete_id")
 
 
 JOIN_MANY_TO_MANY_SQL = """
-SELECT ag.athlete_id, ag.game_id, ag.age, r.event_id, r.medal
+SELECT ag.athlete_id, ag.game_id, ag.noc_id, ag.age, count(*) AS paired_results
 FROM athlete_game ag JOIN athlete_event_medal r ON ag.athlete_id = r.athlete_id
+GROUP BY ag.athlete_id, ag.game_id, ag.noc_id, ag.age
 """
 
 
