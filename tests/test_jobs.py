@@ -211,3 +211,28 @@ def test_teammate_components_match_union_find(spark, model):
     got = {r["athlete_id"]: (r["component_id"], r["size"]) for r in analytics.teammate_components(model).collect()}
     assert got == {a: expected[a] for a in got}
     assert len(got) == model.athletes.count()
+
+
+def test_validation_fails_a_conflicting_delivery(spark):
+    flat = clean_lines(read_result_lines(spark, data_dir("sf0.001")))
+    with pytest.raises(ValueError, match="delivery rejected"):
+        validation.validate_or_fail(flat)
+    clean = flat.where(F.col("id").isNotNull() & F.col("year").isNotNull()).dropDuplicates(["id"])
+    clean = clean.where(F.length("team") <= 64).where(F.length("name") <= 128).where(F.length("event") <= 128)
+    validation.validate_or_fail(clean)
+
+
+def test_load_delivery_writes_the_typed_flat_table(spark, scratch):
+    from podium.sources.delivery import load_delivery
+
+    landing = fresh(scratch, "landing")
+    os.makedirs(landing)
+    # Invented delivery file.
+    with open(os.path.join(landing, "results_0001.csv"), "w", encoding="utf-8") as f:
+        f.write(",".join(CSV_FIELDS) + "\n")
+        f.write("7,Eve,F,19.5,165,N,Delta,DEL,2016 Summer,2016,Summer,Rio de Janeiro,Judo,Judo -52,Bronze\n")
+    flat_path = fresh(scratch, "flat")
+    flat = load_delivery(spark, landing, flat_path)
+    row = flat.first()
+    assert (row["id"], row["age"], row["height"], row["weight"], row["medal"]) == (7, 20, 165, None, "Bronze")
+    assert dict(spark.read.parquet(flat_path).dtypes)["year"] == "int"
