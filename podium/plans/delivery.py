@@ -162,6 +162,14 @@ def merge_results(flat: DataFrame, model: Model) -> DataFrame:
     return kept.select("athlete_id", "event_id", "medal").unionByName(latest)
 
 
+NEW_ATHLETES_SQL = f"""
+SELECT id AS athlete_id, arg_max(name, (delivered_at, name, sex)) AS name, arg_max(sex, (delivered_at, name, sex)) AS sex
+FROM ({CLEAN_LINES_SQL})
+WHERE id IS NOT NULL AND id NOT IN (SELECT athlete_id FROM athletes WHERE athlete_id IS NOT NULL)
+GROUP BY id
+"""
+
+
 UPSERT_DELIVERY_SQL = (
     _RESOLVED_SQL
     + """
@@ -195,7 +203,8 @@ WHERE r.medal IS DISTINCT FROM l.medal
 
 
 def new_athletes(flat: DataFrame, athletes: DataFrame) -> DataFrame:
-    """Athletes whose delivered id is not stored yet, named as on their latest line."""
+    """Athletes whose delivered id is not stored yet, named as on their latest line
+    (at equal times the greatest name and sex)."""
     latest = F.max(F.struct("delivered_at", "name", "sex")).alias("latest")
     delivered = flat.where(F.col("id").isNotNull()).groupBy("id").agg(latest)
     return (
@@ -208,21 +217,26 @@ def upsert_delivery(spark: SparkSession, flat: DataFrame, store: str, quarantine
     """Merge a delivery into the model stored under ``store``.
 
     Unresolved lines are written to ``quarantine`` (replaced on rerun), athletes with new
-    ids are added, and the results table is replaced by the merged rows. The new tables
-    are materialised in the checkpoint folder before the stored ones are overwritten, so
-    each overwrite reads nothing it replaces. A rerun with the same delivery changes
-    nothing. Returns the stored results after the merge.
+    ids are appended, and the results table is replaced by the merged rows, which are
+    materialised in the checkpoint folder first so the overwrite reads nothing it
+    replaces. A rerun with the same delivery changes nothing. Returns the stored results
+    after the merge.
     """
     model = Model.read(spark, store)
     resolved, unresolved = resolve_lines(flat, model)
     unresolved.write.mode("overwrite").parquet(quarantine)
     merged = materialize(merge_results(flat, model))
-    athletes = materialize(model.athletes.unionByName(new_athletes(flat, model.athletes)))
-    athletes.write.mode("overwrite").parquet(table_path(store, "athletes"))
+    append_rows(new_athletes(flat, model.athletes), table_path(store, "athletes"), ["athlete_id", "name", "sex"])
     merged.sortWithinPartitions("athlete_id").write.mode("overwrite").parquet(table_path(store, "athlete_event_medal"))
     return read_table(spark, store, "athlete_event_medal")
 
 
+def append_rows(rows: DataFrame, table: str, columns: list[str]) -> None:
+    """Append a query result to a stored table by column list (INSERT ... SELECT): only
+    the new rows are written, as new files beside the existing ones."""
+    rows.select(*columns).write.mode("append").parquet(table)
+
+
 def delivery_medal_table(flat: DataFrame) -> DataFrame:
     """The medal table straight from a delivery: build the model (keys not enforced,
     nothing stored) and report medals per committee code and games."""
