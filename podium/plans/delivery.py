@@ -145,12 +145,13 @@ ev AS (SELECT e.event_name AS event, s.name AS sport, g.year, g.season, g.city,
        FROM sport_events e JOIN sports s ON s.sport_id = e.sport_id JOIN games g ON g.game_id = e.game_id
        GROUP BY ALL HAVING count(*) = 1),
 latest AS (
-  SELECT f.id AS athlete_id, ev.event_id,
-         arg_max(f.medal, (f.delivered_at, coalesce(f.medal IS NOT NULL, false), f.medal)) AS medal
-  FROM flat f JOIN ev ON f.event = ev.event AND f.sport = ev.sport AND f.year = ev.year
-    AND f.season = ev.season AND f.city = ev.city
-  WHERE f.id IS NOT NULL
-  GROUP BY 1, 2)
+  SELECT athlete_id, event_id, medal FROM (
+    SELECT f.id AS athlete_id, ev.event_id, f.medal,
+           row_number() OVER (PARTITION BY f.id, ev.event_id ORDER BY f.delivered_at DESC, f.medal DESC NULLS LAST) AS k
+    FROM flat f JOIN ev ON f.event = ev.event AND f.sport = ev.sport AND f.year = ev.year
+      AND f.season = ev.season AND f.city = ev.city
+    WHERE f.id IS NOT NULL)
+  WHERE k = 1)
 """
 
 
@@ -163,10 +164,12 @@ def merge_results(flat: DataFrame, model: Model) -> DataFrame:
 
 
 NEW_ATHLETES_SQL = f"""
-SELECT id AS athlete_id, arg_max(name, (delivered_at, name, sex)) AS name, arg_max(sex, (delivered_at, name, sex)) AS sex
-FROM ({CLEAN_LINES_SQL})
-WHERE id IS NOT NULL AND id NOT IN (SELECT athlete_id FROM athletes WHERE athlete_id IS NOT NULL)
-GROUP BY id
+SELECT athlete_id, name, sex FROM (
+  SELECT id AS athlete_id, name, sex,
+         row_number() OVER (PARTITION BY id ORDER BY delivered_at DESC, name DESC NULLS LAST, sex DESC NULLS LAST) AS k
+  FROM ({CLEAN_LINES_SQL})
+  WHERE id IS NOT NULL AND id NOT IN (SELECT athlete_id FROM athletes WHERE athlete_id IS NOT NULL))
+WHERE k = 1
 """
 
 
