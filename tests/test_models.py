@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import itertools
 
-import pytest
 from pyspark.sql import functions as F
 
 from podium.functions.text import fold_text
