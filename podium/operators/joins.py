@@ -27,9 +27,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def sized_lookup(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise a lookup and mark it for broadcast when its row count is within bounds."""
-    lookup = materialize(lookup)
+def sized_lookup(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialized: bool = False) -> DataFrame:
+    """Materialise a lookup and mark it for broadcast when its row count is within bounds.
+
+    ``materialized``: the lookup already reads from a materialisation (such as the
+    output of ``assign_ids``), so it is only counted.
+    """
+    if not materialized:
+        lookup = materialize(lookup)
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 

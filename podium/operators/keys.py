@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.session import checkpoint_root
@@ -23,27 +23,28 @@ def assign_ids(df: DataFrame, order_cols: Sequence[str], id_col: str) -> DataFra
     """Number the rows of a distinct table 1..N in ``order_cols`` order (NULLs first).
 
     A distributed sort orders the rows; each sorted partition numbers its own rows, and
-    partition offsets come from the per-partition row counts (one row per partition).
-    The sorted, numbered rows are materialised once so the counts and the numbers come
-    from the same run. Ids are the same for the same rows, whatever the partitioning.
-    ``df`` must be distinct on ``order_cols``.
+    partition offsets come from the per-partition row counts, one small row per
+    partition, turned into a literal map. The sorted, numbered rows are materialised
+    once so the counts and the numbers come from the same run, and the result reads
+    from that materialisation. Ids are the same for the same rows, whatever the
+    partitioning. ``df`` must be distinct on ``order_cols``.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     numbered = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
     numbered = numbered.withColumn("__part", F.shiftright("__mid", _PARTITION_SHIFT))
     checkpoint_root(df.sparkSession)
     numbered = numbered.checkpoint(eager=True)
-    sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.select(
-        "__part",
-        F.coalesce(
-            F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("__offset"),
+    sizes = sorted(
+        (r["__part"], r["__size"])
+        for r in numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__size")).collect()
     )
+    offsets, running = [], 0
+    for part, size in sizes:
+        offsets += [F.lit(part), F.lit(running)]
+        running += size
+    offset = F.element_at(F.create_map(*offsets), F.col("__part")) if offsets else F.lit(0)
     within = F.col("__mid") - F.shiftleft(F.col("__part"), _PARTITION_SHIFT)
-    out = numbered.join(F.broadcast(offsets), "__part")
-    return out.select((F.col("__offset") + within + F.lit(1)).cast("bigint").alias(id_col), *df.columns)
+    return numbered.select((offset + within + F.lit(1)).cast("bigint").alias(id_col), *df.columns)
 
 
 def any_null(cols: Sequence[str]) -> Column:

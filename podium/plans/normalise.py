@@ -133,13 +133,13 @@ def build_model(flat: DataFrame) -> Model:
     """
     refs = run_concurrently(
         {
-            "noc": lambda: sized_lookup(build_noc(flat)),
-            "games": lambda: sized_lookup(build_games(flat)),
-            "sports": lambda: sized_lookup(build_sports(flat)),
+            "noc": lambda: sized_lookup(build_noc(flat), materialized=True),
+            "games": lambda: sized_lookup(build_games(flat), materialized=True),
+            "sports": lambda: sized_lookup(build_sports(flat), materialized=True),
         }
     )
     noc, games, sports = refs["noc"], refs["games"], refs["sports"]
-    sport_events = sized_lookup(build_sport_events(flat, sports, games, sized=True))
+    sport_events = sized_lookup(build_sport_events(flat, sports, games, sized=True), materialized=True)
     return Model(
         {
             "noc": noc,
