@@ -50,6 +50,12 @@ class Model:
     def replace(self, **tables: DataFrame) -> Model:
         return Model({**self._sources, **self._resolved, **tables})
 
+    def register_views(self, prefix: str = "") -> None:
+        """Expose the tables to Spark SQL as temporary views named ``<prefix><table>``,
+        so existing SQL over the seven tables runs with ``spark.sql``."""
+        for name, df in self.tables().items():
+            df.createOrReplaceTempView(f"{prefix}{name}")
+
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> Model:
         """The model stored under ``root``; tables are scanned only when used."""
