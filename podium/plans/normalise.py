@@ -3,7 +3,7 @@
 Reference tables (committee teams, editions, sports, events) get generated ids 1..N in
 the order of their natural key; athletes keep the id the delivery gives. Lines find
 their reference rows by plain equality on natural keys, so a NULL in a compared field
-drops the line, as in the original load. Conflicting duplicates (an id with two names,
+drops the line. Conflicting duplicates (an id with two names,
 a participation with two ages) are kept as separate rows: the checks report them.
 
 Every build first reduces the lines to the distinct combinations it needs, then joins
