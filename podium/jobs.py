@@ -3,8 +3,9 @@ the job's result as a DataFrame.
 
 A folder holds the stored model (``noc``, ``athletes``, ``games``, ``sports``,
 ``sport_events``, ``athlete_game``, ``athlete_event_medal``) and a delivery of text lines
-(``result_lines``), each as ``<name>.parquet``. Jobs that write (refresh, publish,
-upsert) place their output under the session's checkpoint folder unless given paths.
+(``result_lines``), each as ``<name>.parquet``. Jobs that write (refresh, publish) place
+their output in a fresh folder under the session's checkpoint folder; ``upsert_delivery``
+returns the merged results without writing (``plans.delivery.upsert_delivery`` writes).
 """
 
 from __future__ import annotations
