@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.joins import materialize
+from podium.operators.joins import materialize, sized_lookup
 from podium.operators.relational import is_medal
 from podium.sources.store import Model
 
@@ -54,8 +54,12 @@ def _design(rows: DataFrame, train: DataFrame) -> DataFrame:
     means = train.agg(*[F.avg(c).alias(f"mean_{c}") for c in MEASURES], F.avg("label").alias("base_rate")).first()
     rates = train.groupBy("noc").agg(F.sum("label").alias("medals"), F.count(F.lit(1)).alias("n"))
     base = means["base_rate"] or 0.0
-    rates = rates.select(
-        "noc", ((F.col("medals") + F.lit(PRIOR_WEIGHT * base)) / (F.col("n") + F.lit(PRIOR_WEIGHT))).alias("noc_rate")
+    # One row per committee code: a size-checked broadcast, so the results are never
+    # shuffled by committee (one code can hold a large share of them).
+    rates = sized_lookup(
+        rates.select(
+            "noc", ((F.col("medals") + F.lit(PRIOR_WEIGHT * base)) / (F.col("n") + F.lit(PRIOR_WEIGHT))).alias("noc_rate")
+        )
     )
     out = rows.join(rates, rows["noc"].eqNullSafe(rates["noc"]), "left").drop(rates["noc"])
     cols = [F.coalesce(F.col("noc_rate"), F.lit(base)).alias("noc_rate")]
