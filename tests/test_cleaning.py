@@ -97,3 +97,18 @@ def test_flat_table_written_typed(spark, scratch):
     written = spark.read.parquet(path)
     assert dict(written.dtypes)["id"] == "bigint" and dict(written.dtypes)["age"] == "int"
     assert written.count() == flat.count()
+
+
+def test_csv_with_backslash_escaped_quotes(spark, scratch):
+    folder = os.path.join(scratch, "csv-backslash")
+    os.makedirs(folder, exist_ok=True)
+    # Invented line whose name carries backslash-escaped quotes and a comma.
+    text = (
+        "id,name,sex,age,height,weight,team,noc,games,year,season,city,sport,event,medal\n"
+        '5,"A \\"Q\\" B, Jr",F,22,170,61,Alpha,ALP,2016 Summer,2016,Summer,Rio de Janeiro,Judo,Judo -57,Gold\n'
+    )
+    with open(os.path.join(folder, "lines.csv"), "w", encoding="utf-8") as f:
+        f.write(text)
+    row = clean_lines(read_result_csv(spark, folder, escape="\\")).first()
+    assert row["name"] == 'A "Q" B, Jr'
+    assert (row["id"], row["age"], row["medal"]) == (5, 22, "Gold")
