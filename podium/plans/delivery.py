@@ -19,7 +19,7 @@ from podium.plans import reports
 from podium.plans.normalise import _BUILT_SQL, build_model
 from podium.schema import CSV_FIELDS
 from podium.session import checkpoint_root
-from podium.sources.store import Model, read_table, table_path
+from podium.sources.store import Model, read_table, table_path, write_model
 
 EDITION = ["year", "season", "city"]
 DAY_MICROS = 86_400_000_000
@@ -230,7 +230,7 @@ def upsert_delivery(spark: SparkSession, flat: DataFrame, store: str, quarantine
     unresolved.write.mode("overwrite").parquet(quarantine)
     merged = materialize(merge_results(flat, model))
     append_rows(new_athletes(flat, model.athletes), table_path(store, "athletes"), ["athlete_id", "name", "sex"])
-    merged.sortWithinPartitions("athlete_id").write.mode("overwrite").parquet(table_path(store, "athlete_event_medal"))
+    write_model(Model.read(spark, store).replace(athlete_event_medal=merged), store, ("athlete_event_medal",))
     return read_table(spark, store, "athlete_event_medal")
 
 

@@ -65,11 +65,12 @@ class Model:
 def write_model(model: Model, root: str, tables: tuple[str, ...] = MODEL_TABLES) -> None:
     """Overwrite the stored tables. Rewriting the same model leaves the same rows.
 
-    Fact tables are written clustered by athlete, so Parquet row-group statistics let
-    lookups of one athlete skip most of each file.
+    Tables keyed by athlete are range-partitioned and sorted by athlete before writing,
+    so each file covers a narrow range of athletes and Parquet statistics let a lookup
+    of one athlete skip all other files and most row groups.
     """
     for name in tables:
         df = getattr(model, name)
-        if "athlete_id" in df.columns and name != "athletes":
-            df = df.sortWithinPartitions("athlete_id")
+        if "athlete_id" in df.columns:
+            df = df.repartitionByRange("athlete_id").sortWithinPartitions("athlete_id")
         df.write.mode("overwrite").parquet(table_path(root, name))
