@@ -38,15 +38,6 @@ def sized_lookup(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, material
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition on ``keys`` where NULL equals NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def lookup_join(
     big: DataFrame,
     lookup: DataFrame,
