@@ -447,3 +447,7 @@ def insert_select(spark: SparkSession, root: str) -> DataFrame:
     """The rows an upsert of the delivery under ``root`` appends to the athletes table:
     delivered athletes whose id is not stored yet."""
     return delivery.new_athletes(_clean_delivery(spark, root), _model(spark, root).athletes)
+
+
+def medal_table_by_sport(spark: SparkSession, root: str) -> DataFrame:
+    return scoped.medal_table_by_sport(_model(spark, root))

@@ -337,3 +337,41 @@ FROM md JOIN athletes a ON a.athlete_id = md.athlete_id
 WHERE md.athlete_id IN (SELECT athlete_id FROM md WHERE season = 'Summer')
   AND md.athlete_id IN (SELECT athlete_id FROM md WHERE season = 'Winter')
 """
+
+
+def medal_table_by_sport(m: Model) -> DataFrame:
+    """Medals per committee code and sport over all games, each athlete's medal in each
+    event counted once (through the participation at the event's games)."""
+    medals = (
+        scoped_results(m)
+        .where(is_medal(F.col("medal")))
+        .select("athlete_id", "event_id", "sport_id", "noc_id", "medal")
+        .join(m.noc.select("noc_id", "noc"), "noc_id")
+        .select("noc", "athlete_id", "event_id", "sport_id", "medal")
+        .distinct()
+    )
+    counts = medals.groupBy("noc", "sport_id").agg(*medal_count_columns())
+    return (
+        counts.join(m.sports.select("sport_id", F.col("name").alias("sport")), "sport_id", "left")
+        .select(
+            "noc", "sport_id", "sport", "gold", "silver", "bronze",
+            (F.col("gold") + F.col("silver") + F.col("bronze")).alias("total"),
+        )
+        .orderBy(F.col("total").desc())
+    )
+
+
+MEDAL_TABLE_BY_SPORT_SQL = f"""
+WITH x AS (
+  SELECT DISTINCT n.noc, s.athlete_id, s.event_id, s.sport_id, s.medal
+  FROM ({_SCOPED_SQL}) s JOIN noc n ON n.noc_id = s.noc_id
+  WHERE s.medal IN ('Gold', 'Silver', 'Bronze'))
+SELECT x.noc, x.sport_id, sp.name AS sport,
+       count(*) FILTER (WHERE medal = 'Gold') AS gold,
+       count(*) FILTER (WHERE medal = 'Silver') AS silver,
+       count(*) FILTER (WHERE medal = 'Bronze') AS bronze,
+       count(*) AS total
+FROM x LEFT JOIN sports sp ON sp.sport_id = x.sport_id
+GROUP BY x.noc, x.sport_id, sp.name
+ORDER BY total DESC
+"""
