@@ -451,3 +451,7 @@ def insert_select(spark: SparkSession, root: str) -> DataFrame:
 
 def medal_table_by_sport(spark: SparkSession, root: str) -> DataFrame:
     return scoped.medal_table_by_sport(_model(spark, root))
+
+
+def first_medal_age(spark: SparkSession, root: str) -> DataFrame:
+    return scoped.first_medal_age(_model(spark, root))

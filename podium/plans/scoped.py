@@ -375,3 +375,36 @@ FROM x LEFT JOIN sports sp ON sp.sport_id = x.sport_id
 GROUP BY x.noc, x.sport_id, sp.name
 ORDER BY total DESC
 """
+
+
+def first_medal_age(m: Model) -> DataFrame:
+    """Per medallist: the games of their first scoped medal (earliest year, then smallest
+    games id) and their age there (the lowest recorded, if two teams recorded two)."""
+    medals = (
+        scoped_results(m)
+        .where(is_medal(F.col("medal")))
+        .select("athlete_id", "game_id", "age")
+        .join(m.games.where(F.col("year").isNotNull()).select("game_id", "year", "season", "city"), "game_id")
+    )
+    first = medals.groupBy("athlete_id").agg(F.min(F.struct("year", "game_id")).alias("first")).select(
+        "athlete_id", F.col("first.game_id").alias("game_id")
+    )
+    at_first = medals.join(first, ["athlete_id", "game_id"]).groupBy(
+        "athlete_id", "year", "season", "city"
+    ).agg(F.min("age").alias("age"))
+    return at_first.join(m.athletes.select("athlete_id", "name"), "athlete_id").select(
+        "athlete_id", "name", F.col("year").alias("first_medal_year"), "season", "city", "age"
+    )
+
+
+FIRST_MEDAL_AGE_SQL = f"""
+WITH md AS (
+  SELECT s.athlete_id, s.game_id, s.age, g.year, g.season, g.city
+  FROM ({_SCOPED_SQL}) s JOIN games g ON g.game_id = s.game_id
+  WHERE s.medal IN ('Gold', 'Silver', 'Bronze') AND g.year IS NOT NULL),
+f AS (SELECT athlete_id, arg_min(game_id, (year, game_id)) AS game_id FROM md GROUP BY athlete_id)
+SELECT a.athlete_id, a.name, md.year AS first_medal_year, md.season, md.city, min(md.age) AS age
+FROM f JOIN md ON md.athlete_id = f.athlete_id AND md.game_id = f.game_id
+JOIN athletes a ON a.athlete_id = f.athlete_id
+GROUP BY a.athlete_id, a.name, md.year, md.season, md.city
+"""
