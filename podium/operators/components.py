@@ -49,31 +49,31 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return neighbours.unionByName(own).distinct()
 
 
+def linked_components(edges: DataFrame) -> DataFrame:
+    """Components of an edge list (``src``, ``dst``): each linked node, except the smallest
+    of its component, as ``src`` with that smallest node as ``dst``."""
+    edges = materialize(edges.where(F.col("src") != F.col("dst")).distinct())
+    while True:
+        stepped = materialize(_small_star(_large_star(edges)))
+        same = edges.join(stepped, ["src", "dst"]).count()
+        if same == edges.count() == stepped.count():
+            return stepped
+        edges = stepped
+
+
 def connected_components(members: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
-    """Label each member with the smallest member id reachable through shared groups.
+    """Label each linked member with the smallest member id reachable through shared groups.
 
     ``members`` has one row per (member, group) link; ``group`` names the group key
-    columns. Returns (member, component) for every member in ``members``.
+    columns. Returns (member, component) for every member that shares a group with
+    another one; a member left out is a component of its own.
     """
-    links = members.select(member, *group).distinct()
+    links = materialize(members.select(member, *group).distinct())
     firsts = links.groupBy(*group).agg(F.min(member).alias("first"))
-    edges = materialize(
-        links.join(firsts, list(group))
-        .where(F.col(member) != F.col("first"))
-        .select(F.col(member).alias("src"), F.col("first").alias("dst"))
+    edges = links.join(firsts, list(group)).select(F.col(member).alias("src"), F.col("first").alias("dst"))
+    stars = linked_components(edges)
+    return (
+        stars.select(F.col("src").alias(member), F.col("dst").alias("component"))
+        .unionByName(stars.select(F.col("dst").alias(member), F.col("dst").alias("component")))
         .distinct()
     )
-    while True:
-        stepped = materialize(_small_star(_large_star(edges)))
-        changed = (
-            stepped.join(edges, ["src", "dst"], "left_anti").limit(1).count()
-            + edges.join(stepped, ["src", "dst"], "left_anti").limit(1).count()
-        )
-        edges = stepped
-        if changed == 0:
-            break
-    everyone = members.select(member).distinct()
-    pointers = edges.groupBy("src").agg(F.min("dst").alias("component"))
-    return everyone.join(pointers, everyone[member] == pointers["src"], "left").select(
-        member, F.coalesce(F.col("component"), F.col(member)).alias("component")
-    )

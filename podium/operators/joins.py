@@ -3,39 +3,41 @@
 Lookups such as "first delivery time per edition" or "committee-team ids built from
 this delivery" have few keys, and one key may carry a large share of the big side.
 Hash-shuffling the big side on such keys would send a whole edition or committee to
-one task. So the lookup is materialised once in the checkpoint folder, its rows are
-counted, and it is broadcast only when that count is within ``max_rows``; otherwise
-the join falls back to a shuffle join, where adaptive execution splits skewed keys.
+one task. So the lookup is staged as Parquet in the shared checkpoint folder: Spark then
+plans with its real size and broadcasts it below ``spark.sql.autoBroadcastJoinThreshold``,
+and otherwise uses a shuffle join, where adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from podium.session import checkpoint_root
 
-# Lookups up to this many rows are broadcast (a few tens of MB for narrow rows).
-BROADCAST_MAX_ROWS = 200_000
 
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from there (cuts lineage)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared checkpoint folder, removed when the application ends."""
+    folder = f"{checkpoint_root(spark)}/{name}-{uuid4()}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
 
 
-def sized_lookup(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialized: bool = False) -> DataFrame:
-    """Materialise a lookup and mark it for broadcast when its row count is within bounds.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and continue from there.
 
-    ``materialized``: the lookup already reads from a materialisation (such as the
-    output of ``assign_ids``), so it is only counted.
+    Cuts lineage: later steps, and retries after a lost executor, read the files. Spark
+    knows their size, so joins with a small staged table are broadcast by its own
+    threshold.
     """
-    if not materialized:
-        lookup = materialize(lookup)
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    folder = f"{scratch_folder(df.sparkSession, 'staged')}/rows"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def lookup_join(
@@ -44,14 +46,13 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Join ``big`` to a data-derived ``lookup`` on ``on``, broadcasting it when small.
+    """Join ``big`` to a data-derived ``lookup`` on ``on``, staged so that Spark knows its size.
 
     With ``null_safe`` the keys match NULL to NULL, and the lookup's copies of the key
     columns are dropped from the result.
     """
-    small = sized_lookup(lookup, max_rows)
+    small = materialize(lookup)
     if not null_safe:
         return big.join(small, list(on), how)
     renamed = small

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.session import checkpoint_root
+from podium.operators.joins import materialize
 
 # Row numbers live in the low bits of monotonically_increasing_id; the partition index
 # sits above them.
@@ -32,8 +32,7 @@ def assign_ids(df: DataFrame, order_cols: Sequence[str], id_col: str) -> DataFra
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     numbered = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
     numbered = numbered.withColumn("__part", F.shiftright("__mid", _PARTITION_SHIFT))
-    checkpoint_root(df.sparkSession)
-    numbered = numbered.checkpoint(eager=True)
+    numbered = materialize(numbered)
     sizes = sorted(
         (r["__part"], r["__size"])
         for r in numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__size")).collect()

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.joins import materialize, sized_lookup
+from podium.operators.joins import materialize
 from podium.operators.parallel import run_concurrently
 from podium.operators.relational import single_value
 from podium.sources.store import Model
@@ -80,7 +80,7 @@ def _medians(train: DataFrame, keys: list[str], target: str, column: str = "grou
     stats = keyed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx(target, 0.5, MEDIAN_ACCURACY).alias(column)
     )
-    return sized_lookup(stats.where(F.col("n") >= MIN_GROUP_ROWS).drop("n"))
+    return materialize(stats.where(F.col("n") >= MIN_GROUP_ROWS).drop("n"))
 
 
 def _join_medians(rows: DataFrame, medians: DataFrame, keys: list[str]) -> DataFrame:

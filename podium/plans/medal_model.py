@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.joins import materialize, sized_lookup
+from podium.operators.joins import materialize
 from podium.operators.relational import is_medal
 from podium.sources.store import Model
 
@@ -56,7 +56,7 @@ def _design(rows: DataFrame, train: DataFrame) -> DataFrame:
     base = means["base_rate"] or 0.0
     # One row per committee code: a size-checked broadcast, so the results are never
     # shuffled by committee (one code can hold a large share of them).
-    rates = sized_lookup(
+    rates = materialize(
         rates.select(
             "noc", ((F.col("medals") + F.lit(PRIOR_WEIGHT * base)) / (F.col("n") + F.lit(PRIOR_WEIGHT))).alias("noc_rate")
         )

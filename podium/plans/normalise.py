@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.cleaning import CLEAN_LINES_SQL
-from podium.operators.joins import sized_lookup
+from podium.operators.joins import materialize
 from podium.operators.keys import assign_ids
 from podium.operators.parallel import run_concurrently
 from podium.sources.store import Model
@@ -50,7 +50,7 @@ def build_sports(flat: DataFrame) -> DataFrame:
 
 def _lookup(table: DataFrame, sized: bool) -> DataFrame:
     """A reference table ready to join: size-checked here unless the caller already did."""
-    return table if sized else sized_lookup(table)
+    return table if sized else materialize(table)
 
 
 def _with_sport_and_games(lines: DataFrame, sports: DataFrame, games: DataFrame, sized: bool) -> DataFrame:
@@ -133,13 +133,13 @@ def build_model(flat: DataFrame) -> Model:
     """
     refs = run_concurrently(
         {
-            "noc": lambda: sized_lookup(build_noc(flat), materialized=True),
-            "games": lambda: sized_lookup(build_games(flat), materialized=True),
-            "sports": lambda: sized_lookup(build_sports(flat), materialized=True),
+            "noc": lambda: build_noc(flat),
+            "games": lambda: build_games(flat),
+            "sports": lambda: build_sports(flat),
         }
     )
     noc, games, sports = refs["noc"], refs["games"], refs["sports"]
-    sport_events = sized_lookup(build_sport_events(flat, sports, games, sized=True), materialized=True)
+    sport_events = build_sport_events(flat, sports, games, sized=True)
     return Model(
         {
             "noc": noc,

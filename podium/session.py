@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution for runtime re-planning and skew
@@ -36,15 +38,18 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job scratch output.
+    """The shared folder for checkpoints and staged tables.
 
     Taken from the SparkContext checkpoint directory, else from ``spark.checkpoint.dir``.
-    Only when neither is set does it set its own: a ``_checkpoints`` folder in the
-    session's warehouse folder, the storage the cluster already shares for tables.
+    Local sessions without either use a ``_checkpoints`` folder in the warehouse folder.
+    On a cluster that folder may be the driver's own disk, where executors cannot read
+    each other's files, so there a missing setting is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
     if not sc.getCheckpointDir():
