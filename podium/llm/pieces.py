@@ -39,7 +39,7 @@ class PieceStore:
     worker's memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
         self.encode, self.limit = encode, limit
         self._clear()
 
@@ -66,7 +66,7 @@ class PieceStore:
         return ragged_take(self.ids, self.starts[at], counts), np.diff(ends)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows whose text is about ``max_bytes``, so that a
     batch of very long texts is processed piece by piece. A longer text is a run of its own."""
     for batch in batches:
