@@ -81,12 +81,12 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     The last quarter of the characters (rounded down) is replaced by as many from the start
     of the next document in ascending id order (all of it, if shorter); the last document is
-    followed by the first. Returns (``id_col``, n_chars, edited, tree, edited_tree, next_tree),
-    a row per input row. Null texts are empty. Null ids come first, rows with equal ids are
+    followed by the first. Returns (``id_col``, n_chars, edited, tree, edited_tree, next_tree,
+    next_id), a row per input row. Null texts are empty. Null ids come first, rows with equal ids are
     ordered by a hash of their text, and repeated rows take one place in the order.
 
-    The order is found on ids alone; texts move once for the joins, and only the characters
-    that are needed travel to the document before.
+    The order is found on ids alone. Both joins read one shuffle of the texts, and only the
+    characters that are needed travel on to the document before.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
     rows = docs.select(
@@ -102,7 +102,7 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     steps = places.select("key", "check", "place").join(before, "place").drop("place")
     given = with_tree(rows.join(steps, ["key", "check"]), "text", "next_tree").select(
-        F.col("to_key").alias("key"), F.col("to_check").alias("check"), "next_tree",
+        F.col("to_key").alias("key"), F.col("to_check").alias("check"), F.col("id").alias("next_id"), "next_tree",
         F.substring("text", F.lit(1), F.col("wanted")).alias("given"),
     ).dropDuplicates(["key", "check"])
     n_chars = F.length("text")
@@ -110,5 +110,6 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     edited = rows.join(given, ["key", "check"]).withColumn("edited", F.concat(kept, "given"))
     trees = with_tree(with_tree(edited, "text", "tree"), "edited", "edited_tree")
     return trees.select(
-        F.col("id").alias(id_col), n_chars.cast("long").alias("n_chars"), "edited", "tree", "edited_tree", "next_tree"
+        F.col("id").alias(id_col), n_chars.cast("long").alias("n_chars"), "edited", "tree", "edited_tree", "next_tree",
+        "next_id",
     )

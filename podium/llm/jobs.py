@@ -90,6 +90,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.fingerprint("edited_tree").alias("edited_fingerprint"),
         fingerprints.likeness("tree", "edited_tree").alias("near_edited"),
         fingerprints.likeness("tree", "next_tree").alias("near_next"),
+        F.col("next_id").alias("next_doc_id"),
     )
 
 
