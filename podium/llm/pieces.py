@@ -27,7 +27,7 @@ def ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 class _Places(dict):
     """Piece -> place in the store; an unseen piece takes the next place."""
 
-    def __missing__(self, piece: str) -> int:
+    def __missing__(self, piece: str | bytes) -> int:
         place = self[piece] = len(self)
         return place
 
@@ -39,7 +39,7 @@ class PieceStore:
     worker's memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
         self.encode, self.limit = encode, limit
         self._clear()
 
@@ -47,7 +47,7 @@ class PieceStore:
         self.places = _Places()
         self.ids, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def ids_of(self, texts: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    def ids_of(self, texts: Sequence[list]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of texts given as lists of pieces: (all ids, ids per text)."""
         if len(self.places) > self.limit:
             self._clear()

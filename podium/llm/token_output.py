@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from podium.llm.pieces import PieceStore, text_slices
+from podium.operators.joins import materialize
 
 CHUNK_BITS = 8
 RANK_BITS = 512
@@ -80,7 +81,7 @@ def id_at(levels: list[dict[str, bytes]], place: int) -> int:
 
 
 class WordEncoder:
-    """Encodes texts with a vocabulary that drops white space, word by word.
+    """Encodes texts with a vocabulary that drops white space and case, word by word.
 
     No token of such a vocabulary spans a space or line break, so a text's ids are those
     of its parts between them, and each distinct part is encoded once.
@@ -92,8 +93,9 @@ class WordEncoder:
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[0]
         self.store = PieceStore(self._encode_words)
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words as one text, with a marked word after each to find its end."""
+        words = [p.decode() for p in parts]
         plain = [w.replace(MARK, "") if MARK in w else w for w in words]
         line = f" {MARK} ".join([*plain, ""])
         ids = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.int32)
@@ -103,14 +105,16 @@ class WordEncoder:
         ids = ids[~marked]
         odd = [i for i, w in enumerate(words) if MARK in w]
         if odd:  # words that hold the mark themselves
-            parts = np.split(ids, np.cumsum(counts)[:-1])
+            own = np.split(ids, np.cumsum(counts)[:-1])
             for i in odd:
-                parts[i] = np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, np.int32)
-            ids, counts = np.concatenate(parts), np.array([len(p) for p in parts])
+                own[i] = np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, np.int32)
+            ids, counts = np.concatenate(own), np.array([len(o) for o in own])
         return ids, counts
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        return self.store.ids_of([t.replace("\n", " ").split(" ") if t else [] for t in texts])
+    def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, given in UTF-8, and their number per text. The vocabulary ignores
+        case, so A-Z are lower-cased first, which leaves fewer distinct words."""
+        return self.store.ids_of([t.lower().replace(b"\n", b" ").split(b" ") if t else [] for t in texts])
 
 
 @lru_cache(maxsize=2)
@@ -124,7 +128,7 @@ def write_token_files(
 ) -> None:
     """Encode every whole text and write the ids to ``folder`` in ascending document order.
 
-    ``definition`` is the JSON text of a tokenizer that drops white space. Null and empty
+    ``definition`` is the JSON text of a tokenizer that drops white space and case. Null and empty
     texts hold the end id alone. Rows with equal ids follow each other in text order, null
     ids come first. Other columns of ``docs`` are not read. Texts are moved once, by ranges
     of their id.
@@ -150,7 +154,7 @@ def write_token_files(
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in text_slices(batches, "text"):
-            ids, counts = encoder.encode(batch.column("text").to_pylist())
+            ids, counts = encoder.encode(batch.column("text").cast(pa.binary()).to_pylist())
             doc_ids += batch.column("id").to_pylist()
             parts.append(np.insert(ids, np.cumsum(counts), end_id))
             sizes.append(counts + 1)
@@ -172,7 +176,7 @@ def read_segments(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.schema(SEGMENT_SCHEMA).parquet(folder)
     sizes = stored.groupBy("part").agg(F.sum("n_ids").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    offsets = sizes.select("part", before.alias("offset"))
+    offsets = materialize(sizes.select("part", before.alias("offset")))
     return stored.join(offsets, "part").withColumn("start", F.col("start") + F.col("offset")).drop("offset")
 
 

@@ -32,7 +32,7 @@ def library(ranks):
 def mixed_texts(n: int) -> list[str]:
     """Made-up texts of word parts, blanks, digits, symbols and other scripts."""
     draw = random.Random(3)
-    parts = ["a", "ing", "the", " ", "  ", "é", "\n", "7", "!!", "Ω", "'s", "日本", "\x1c", "\x01", "T", "<|endoftext|>"]
+    parts = ["a", "ing", "the", " ", "  ", "é", "\n", "7", "!!", "Ω", "'s", "日本", "\x1c", "\x01", "T", "<|endoftext|>", "Σ", "ΑΣ", "İ"]
     return ["".join(draw.choices(parts, k=draw.randint(0, 400))) for _ in range(n)]
 
 
@@ -98,7 +98,7 @@ def test_word_by_word_encoding_equals_whole_texts(spark, tokenizers):
     definition = (tokenizers / "word_bpe_49k.json").read_text()
     library = Tokenizer.from_str(definition)
     texts = [r.text for r in spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").collect()] + mixed_texts(100)
-    ids, counts = token_output.WordEncoder(definition).encode(texts)
+    ids, counts = token_output.WordEncoder(definition).encode([t.encode() for t in texts])
     expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
     assert ids.tolist() == [i for own in expected for i in own]
     assert zlib.crc32(ids.tobytes()) and counts.sum() == len(ids)
