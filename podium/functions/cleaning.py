@@ -45,12 +45,13 @@ def text_to_integer(c: Column, dtype: str = "bigint") -> Column:
     return result if dtype == "bigint" else result.try_cast(dtype)
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def clean_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean delivered text lines into typed flat rows, one output row per input line.
 
     Text fields keep their bytes; ``medal`` loses one trailing carriage return, then any
     text equal to ``\\N`` or ``NULL`` becomes NULL. Number fields become integers, with
-    ``N`` also meaning missing for ``height``. Landing metadata passes through.
+    ``N`` also meaning missing for ``height``. Landing metadata and the columns
+    in ``keep`` pass through.
     """
     cols = []
     for f in CSV_FIELDS:
@@ -61,7 +62,7 @@ def clean_lines(raw: DataFrame) -> DataFrame:
             cols.append(null_token_to_null(strip_trailing_cr(c)).alias(f))
         else:
             cols.append(null_token_to_null(c).alias(f))
-    return raw.select(*cols, "src_file", "delivered_at")
+    return raw.select(*cols, "src_file", "delivered_at", *keep)
 
 
 def _number_sql(field: str, sql_type: str) -> str:

@@ -3,15 +3,16 @@ the job's result as a DataFrame.
 
 A folder holds the stored model (``noc``, ``athletes``, ``games``, ``sports``,
 ``sport_events``, ``athlete_game``, ``athlete_event_medal``) and a delivery of text lines
-(``result_lines``), each as ``<name>.parquet``. Jobs that write (refresh, publish) place
-their output in a fresh folder under the session's checkpoint folder; ``upsert_delivery``
-returns the merged results without writing (``plans.delivery.upsert_delivery`` writes).
+(``result_lines``), each as ``<name>.parquet``. Jobs that write take the
+output folder as ``out`` and replace what an earlier run left there; the input folder is
+only read. Without ``out`` they write to a temporary folder in the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podium.operators.joins import materialize, scratch_folder
 from podium.plans import (
     analytics,
     delivery,
@@ -25,9 +26,10 @@ from podium.plans import (
     scoped,
     validation,
 )
+from podium.schema import FLAT_SCHEMA
 from podium.sources.delivery import load_results_csv as _clean_delivery
-from podium.sources.delivery import read_result_lines
-from podium.sources.store import Model
+from podium.sources.delivery import read_result_lines, write_flat
+from podium.sources.store import Model, table_path, write_model
 
 
 def _model(spark: SparkSession, root: str) -> Model:
@@ -39,8 +41,8 @@ def list_sports(spark: SparkSession, root: str) -> DataFrame:
     return reports.list_sports(_model(spark, root))
 
 
-def athlete_career(spark: SparkSession, root: str) -> DataFrame:
-    return reports.athlete_career(_model(spark, root))
+def athlete_career(spark: SparkSession, root: str, athlete_id: int | None = None) -> DataFrame:
+    return reports.athlete_career(_model(spark, root), athlete_id)
 
 
 def events_per_games(spark: SparkSession, root: str) -> DataFrame:
@@ -71,8 +73,8 @@ def youngest_athletes(spark: SparkSession, root: str) -> DataFrame:
     return reports.youngest_athletes(_model(spark, root))
 
 
-def sport_profile(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sport_profile(_model(spark, root))
+def sport_profile(spark: SparkSession, root: str, sport_id: int | None = None) -> DataFrame:
+    return reports.sport_profile(_model(spark, root), sport_id)
 
 
 def sport_profile_all(spark: SparkSession, root: str) -> DataFrame:
@@ -153,8 +155,11 @@ def two_season_medalists(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Delivery: cleaning and normalisation.
-def load_results_csv(spark: SparkSession, root: str) -> DataFrame:
-    return _clean_delivery(spark, root)
+def load_results_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the delivery as the typed flat table ``out/flat.parquet``; returns that table."""
+    path = f"{out or scratch_folder(spark, 'load')}/flat.parquet"
+    write_flat(_clean_delivery(spark, root), path)
+    return spark.read.schema(FLAT_SCHEMA).parquet(path)
 
 
 def build_noc(spark: SparkSession, root: str) -> DataFrame:
@@ -211,14 +216,17 @@ def validate_model(spark: SparkSession, root: str) -> DataFrame:
     return validation.validate_model(_clean_delivery(spark, root))
 
 
-def refresh_model(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh a model store under the checkpoint folder from the delivery under ``root``."""
-    store = delivery.scratch_folder(spark, "model")
-    return validation.refresh_model(spark, _clean_delivery(spark, root), store)
+def refresh_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build the model from the delivery and store it in ``out`` if every key holds."""
+    return validation.refresh_model(spark, _clean_delivery(spark, root), out or scratch_folder(spark, "model"))
 
 
-def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    return validation.quarantine_bad_lines(read_result_lines(spark, root))
+def quarantine_bad_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write failing lines to ``out/quarantine.parquet`` and load the others into
+    ``out/flat.parquet``; returns the failing lines."""
+    folder = out or scratch_folder(spark, "quarantine")
+    lines = read_result_lines(spark, root)
+    return validation.quarantine_delivery(lines, f"{folder}/quarantine.parquet", f"{folder}/flat.parquet")
 
 
 # Delivery: duplicates, lateness, sampling and merging.
@@ -231,7 +239,7 @@ def late_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_lines_by_edition(spark: SparkSession, root: str) -> DataFrame:
-    return delivery.sample_lines_by_edition(_clean_delivery(spark, root))
+    return delivery.sample_lines_by_edition(read_result_lines(spark, root))
 
 
 def athlete_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -242,9 +250,13 @@ def medal_corrections(spark: SparkSession, root: str) -> DataFrame:
     return delivery.medal_corrections(_clean_delivery(spark, root), _model(spark, root))
 
 
-def upsert_delivery(spark: SparkSession, root: str) -> DataFrame:
-    """The stored results as merging the delivery under ``root`` would leave them."""
-    return delivery.merge_results(_clean_delivery(spark, root), _model(spark, root))
+def upsert_delivery(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the model of ``root`` merged with its delivery in ``out``, with the lines that
+    name no stored event in ``out/unresolved.parquet``; returns the merged results."""
+    folder = out or scratch_folder(spark, "merged")
+    if folder.rstrip("/") != root.rstrip("/"):
+        write_model(_model(spark, root), folder)
+    return delivery.upsert_delivery(spark, _clean_delivery(spark, root), folder, f"{folder}/unresolved.parquet")
 
 
 def delivery_medal_table(spark: SparkSession, root: str) -> DataFrame:
@@ -284,18 +296,17 @@ def results_outside_attendance(spark: SparkSession, root: str) -> DataFrame:
     return analytics.results_outside_attendance(_model(spark, root))
 
 
-def athlete_name_search(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.athlete_name_search(_model(spark, root))
+def athlete_name_search(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    return analytics.athlete_name_search(_model(spark, root), name)
 
 
 def teammate_components(spark: SparkSession, root: str) -> DataFrame:
     return analytics.teammate_components(_model(spark, root))
 
 
-def publish_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the fixed reports of the model under ``root`` into a fresh folder under the
-    checkpoint folder; returns each report's row count."""
-    return publish.publish_reports(spark, _model(spark, root), delivery.scratch_folder(spark, "published"))
+def publish_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write each fixed report to its own folder in ``out``; returns their row counts."""
+    return publish.publish_reports(spark, _model(spark, root), out or scratch_folder(spark, "published"))
 
 
 def measure_imputation(spark: SparkSession, root: str) -> DataFrame:
@@ -443,10 +454,15 @@ def table_scan(spark: SparkSession, root: str) -> DataFrame:
     return operations.table_scan(_model(spark, root))
 
 
-def insert_select(spark: SparkSession, root: str) -> DataFrame:
-    """The rows an upsert of the delivery under ``root`` appends to the athletes table:
-    delivered athletes whose id is not stored yet."""
-    return delivery.new_athletes(_clean_delivery(spark, root), _model(spark, root).athletes)
+def insert_select(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Append the delivered athletes that the store lacks to a copy of its athletes table,
+    ``out/athletes.parquet``; returns the appended rows."""
+    folder, model = out or scratch_folder(spark, "athletes"), _model(spark, root)
+    added = materialize(delivery.new_athletes(_clean_delivery(spark, root), model.athletes))
+    if folder.rstrip("/") != root.rstrip("/"):
+        write_model(model, folder, ("athletes",))
+    delivery.append_rows(added, table_path(folder, "athletes"), ["athlete_id", "name", "sex"])
+    return added
 
 
 def medal_table_by_sport(spark: SparkSession, root: str) -> DataFrame:
@@ -455,3 +471,15 @@ def medal_table_by_sport(spark: SparkSession, root: str) -> DataFrame:
 
 def first_medal_age(spark: SparkSession, root: str) -> DataFrame:
     return scoped.first_medal_age(_model(spark, root))
+
+
+def committee_sport_share(spark: SparkSession, root: str) -> DataFrame:
+    return scoped.committee_sport_share(_model(spark, root))
+
+
+def title_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return scoped.title_streaks(_model(spark, root))
+
+
+def delivery_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.delivery_file_summary(read_result_lines(spark, root), _model(spark, root))

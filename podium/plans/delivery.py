@@ -8,22 +8,23 @@ only names that identify exactly one stored event resolve. For each resolved
 
 from __future__ import annotations
 
-import uuid
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.functions.cleaning import CLEAN_LINES_SQL
+from podium.functions.cleaning import CLEAN_LINES_SQL, clean_lines
 from podium.operators.joins import lookup_join, materialize
 from podium.plans import reports
-from podium.plans.normalise import _BUILT_SQL, build_model
+from podium.plans.normalise import build_model
+from podium.plans.validation import quarantine_reason
 from podium.schema import CSV_FIELDS
-from podium.session import checkpoint_root
 from podium.sources.store import Model, read_table, table_path, write_model
 
 EDITION = ["year", "season", "city"]
 DAY_MICROS = 86_400_000_000
 LATE_AFTER_DAYS = 30
+SEEDS_AT_ONCE = 8
 
 
 def dedupe_lines(flat: DataFrame) -> DataFrame:
@@ -72,14 +73,39 @@ WHERE epoch_us(f.delivered_at) - epoch_us(x.first_at) > {LATE_AFTER_DAYS} * {DAY
 """
 
 
-def sample_lines_by_edition(flat: DataFrame, fraction: float = 0.01, seed: int = 20170102) -> DataFrame:
-    """Keep each line independently with probability ``fraction``.
+def sample_lines_by_edition(raw: DataFrame, fraction: float = 0.01, seed: int = 20170102) -> DataFrame:
+    """Keep each delivered line independently with probability ``fraction``, for every edition
+    within 4 standard deviations and 1 line of its expected number.
 
-    Independent per-line draws give every edition its own binomial share, so each edition
-    is represented in proportion without gathering editions anywhere. The same seed over
-    the same input files gives the same rows.
+    ``raw`` reads delivery files; a line is drawn by a hash of the seed, its file and its row
+    in it, so the same files give the same lines however Spark splits them. Each edition
+    takes the first of the seeds ``seed``, ``seed + 1``, ... that keeps it within the bound.
     """
-    return flat.sample(withReplacement=False, fraction=fraction, seed=seed)
+    file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    place = raw.select("*", F.struct(file.alias("file"), row.alias("row")).alias("place"))
+    lines = clean_lines(place, keep=("place",))
+    bound = 4 * F.sqrt(F.col("n") * fraction * (1 - fraction)) + 1
+
+    def drawn(s: int | Column) -> Column:
+        share = F.pmod(F.xxhash64(F.lit(s) if isinstance(s, int) else s, "place"), F.lit(1 << 40))
+        return share < int(fraction * (1 << 40))
+
+    chosen = None
+    for first in count(seed, SEEDS_AT_ONCE):
+        seeds = range(first, first + SEEDS_AT_ONCE)
+        kept = [F.count_if(drawn(s)).alias(f"kept_{s}") for s in seeds]
+        counts = lines.groupBy(*EDITION).agg(F.count(F.lit(1)).alias("n"), *kept)
+        fits = [F.when(F.abs(F.col(f"kept_{s}") - F.col("n") * fraction) <= bound, F.lit(s)) for s in seeds]
+        found = counts.select(*EDITION, F.coalesce(*fits).alias("seed"))
+        if chosen is not None:  # editions that fitted before keep their seed
+            earlier = chosen.withColumnRenamed("seed", "earlier")
+            found = lookup_join(found, earlier, EDITION, null_safe=True).select(
+                *EDITION, F.coalesce("earlier", "seed").alias("seed")
+            )
+        chosen = materialize(found)
+        if chosen.where(F.col("seed").isNull()).isEmpty():
+            break
+    return lookup_join(lines, chosen, EDITION, null_safe=True).where(drawn(F.col("seed"))).drop("seed", "place")
 
 
 def athlete_identity_conflicts(flat: DataFrame, athletes: DataFrame) -> DataFrame:
@@ -246,25 +272,26 @@ def delivery_medal_table(flat: DataFrame) -> DataFrame:
     return reports.medal_table(build_model(flat))
 
 
-DELIVERY_MEDAL_TABLE_SQL = (
-    _BUILT_SQL
-    + """
-SELECT n.noc, g.city, g.year, g.season,
-       count(*) FILTER (WHERE aem.medal = 'Gold') AS gold,
-       count(*) FILTER (WHERE aem.medal = 'Silver') AS silver,
-       count(*) FILTER (WHERE aem.medal = 'Bronze') AS bronze,
-       count(aem.medal) AS total
-FROM noc_b n
-JOIN athlete_game_b ag ON n.noc_id = ag.noc_id
-JOIN games_b g ON ag.game_id = g.game_id
-LEFT JOIN athlete_event_medal_b aem ON ag.athlete_id = aem.athlete_id
-GROUP BY n.noc, g.game_id, g.city, g.year, g.season
-ORDER BY total DESC
-"""
-)
-
-
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the session's checkpoint folder for a job's output."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+def delivery_file_summary(raw: DataFrame, model: Model) -> DataFrame:
+    """Per landing file: its lines, failing lines by first reason, late lines, and lines whose
+    medal differs from the stored one of the same athlete and event.
 
+    Each measure is counted per file on its own and the small counts are summed up.
+    """
+    reasons = ("bad_id", "bad_number", "no_year", "bad_medal", "too_long")
+    counts = ("lines", *reasons, "late_lines", "medal_changes")
+    flat = clean_lines(raw)
+    tagged = quarantine_reason(raw).groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.count_if(F.col("reason") == r).alias(r) for r in reasons]
+    )
+    late = late_lines(flat).groupBy("src_file").agg(F.count(F.lit(1)).alias("late_lines"))
+    stored = model.athlete_event_medal.select("athlete_id", "event_id", F.col("medal").alias("stored")).dropDuplicates(
+        ["athlete_id", "event_id"]
+    )
+    changed = (
+        resolve_lines(flat, model)[0].join(stored, ["athlete_id", "event_id"])
+        .where(~F.col("medal").eqNullSafe(F.col("stored")))
+        .groupBy("src_file").agg(F.count(F.lit(1)).alias("medal_changes"))
+    )
+    parts = tagged.unionByName(late, allowMissingColumns=True).unionByName(changed, allowMissingColumns=True)
+    return parts.groupBy("src_file").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])

@@ -28,7 +28,7 @@ from podium.sources.store import Model
 MEASURES = {"height": (120, 230), "weight": (30, 200)}
 # Bucket widths (cm, kg, years) for the measure used as a predictor and for age.
 BUCKET = {"height": 4, "weight": 4, "age": 3}
-MIN_GROUP_ROWS = 30
+PRIOR_ROWS = 30
 MIN_GAIN = 0.01
 MEDIAN_ACCURACY = 100_000
 VALIDATION_FRACTION = 0.1
@@ -71,7 +71,7 @@ def candidate_groupings(target: str) -> list[list[str]]:
 
 
 def _medians(train: DataFrame, keys: list[str], target: str, column: str = "group_median") -> DataFrame:
-    """Per-group medians of ``target`` for groups of at least ``MIN_GROUP_ROWS`` rows.
+    """Per-group medians of ``target``, with the rows each one rests on (``<column>_rows``).
     NULL sex is a group of its own; NULL sport or buckets are not grouped."""
     keyed = train.where(F.col(target).isNotNull())
     for k in keys:
@@ -80,7 +80,7 @@ def _medians(train: DataFrame, keys: list[str], target: str, column: str = "grou
     stats = keyed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx(target, 0.5, MEDIAN_ACCURACY).alias(column)
     )
-    return materialize(stats.where(F.col("n") >= MIN_GROUP_ROWS).drop("n"))
+    return materialize(stats.withColumnRenamed("n", f"{column}_rows"))
 
 
 def _join_medians(rows: DataFrame, medians: DataFrame, keys: list[str]) -> DataFrame:
@@ -95,6 +95,14 @@ def _join_medians(rows: DataFrame, medians: DataFrame, keys: list[str]) -> DataF
     return rows.join(renamed, cond, "left").drop(*[f"__m_{k}" for k in keys])
 
 
+def _blend(column: str, overall: Column) -> Column:
+    """The group median drawn towards the median of the sex: a group of n rows weighs
+    n / (n + ``PRIOR_ROWS``), so small groups count for little and large ones for nearly all."""
+    wide = F.coalesce(F.col("sex_median"), overall)
+    n = F.col(f"{column}_rows")
+    return F.coalesce((n * F.col(column) + PRIOR_ROWS * wide) / (n + PRIOR_ROWS), wide)
+
+
 def _fallback(train: DataFrame, target: str) -> tuple[DataFrame, Column]:
     by_sex = _medians(train, ["sex"], target, "sex_median")
     overall = single_value(
@@ -127,7 +135,7 @@ def choose_groupings(train: DataFrame, target: str) -> tuple[list[str], list[str
         scored = _join_medians(scored, fitted[i], keys)
     errors = scored.agg(
         *[
-            F.avg(F.abs(_clip(F.coalesce(F.col(f"m{i}"), F.col("sex_median"), overall), target) - F.col(target)))
+            F.avg(F.abs(_clip(_blend(f"m{i}", overall), target) - F.col(target)))
             for i in range(len(candidates))
         ]
     ).first()
@@ -144,8 +152,8 @@ def choose_groupings(train: DataFrame, target: str) -> tuple[list[str], list[str
 def _predict(rows: DataFrame, keys: list[str], medians: DataFrame, fallback, target: str) -> DataFrame:
     by_sex, overall = fallback
     joined = _join_medians(_join_medians(rows, medians, keys), by_sex, ["sex"])
-    pred = F.coalesce(F.col("group_median"), F.col("sex_median"), overall)
-    return joined.withColumn(f"pred_{target}", _clip(pred, target)).drop("group_median", "sex_median")
+    pred = _blend("group_median", overall)
+    return joined.withColumn(f"pred_{target}", _clip(pred, target)).drop("group_median", "group_median_rows", "sex_median", "sex_median_rows")
 
 
 def fill(rows: DataFrame, train: DataFrame) -> DataFrame:

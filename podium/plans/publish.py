@@ -47,22 +47,3 @@ def publish_reports(spark: SparkSession, model: Model, out: str) -> DataFrame:
         {name: (lambda name=name, report=report: publish_one(name, report)) for name, report in FIXED_REPORTS.items()}
     )
     return spark.createDataFrame([(name, counts[name]) for name in FIXED_REPORTS], PUBLISHED_SCHEMA)
-
-
-PUBLISH_REPORTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({sql})"
-    for name, sql in [
-        ("list_sports", reports.LIST_SPORTS_SQL),
-        ("events_per_games", reports.EVENTS_PER_GAMES_SQL),
-        ("medalist_avg_age", reports.MEDALIST_AVG_AGE_SQL),
-        ("oldest_athletes", reports.OLDEST_ATHLETES_SQL),
-        ("medal_table", reports.MEDAL_TABLE_SQL),
-        ("top_gold_medalists", reports.TOP_GOLD_MEDALISTS_SQL),
-        ("youngest_athletes", reports.YOUNGEST_ATHLETES_SQL),
-        ("dual_season_medals", reports.DUAL_SEASON_MEDALS_SQL),
-        ("repeat_champions", reports.REPEAT_CHAMPIONS_SQL),
-        ("absent_teams", reports.ABSENT_TEAMS_SQL),
-        ("sport_profile", "SELECT * FROM sports"),
-    ]
-)
-

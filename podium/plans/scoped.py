@@ -408,3 +408,55 @@ FROM f JOIN md ON md.athlete_id = f.athlete_id AND md.game_id = f.game_id
 JOIN athletes a ON a.athlete_id = f.athlete_id
 GROUP BY a.athlete_id, a.name, md.year, md.season, md.city
 """
+
+
+def committee_sport_share(m: Model) -> DataFrame:
+    """Per committee code and sport: its share of the sport's medals, its share of all medals,
+    and the first divided by the second (specialisation).
+
+    Medals are those of ``medal_table_overall``. Totals are sums over the small table of
+    medals per code and sport, where a null code is a code of its own.
+    """
+    events = m.sport_events.select("event_id", "sport_id").join(
+        m.sports.select("sport_id", F.col("name").alias("sport")), "sport_id"
+    )
+    medals = _scoped_medals(m).select("noc", "athlete_id", "event_id").distinct().join(events, "event_id")
+    table = medals.groupBy("noc", "sport_id", "sport").agg(F.count(F.lit(1)).alias("medals"))
+    in_sport, of_code = Window.partitionBy("sport_id"), Window.partitionBy("noc")
+    total = single_value(table.agg(F.sum("medals").alias("total")), "total")
+    return (
+        table.withColumn("sport_share", F.col("medals") / F.sum("medals").over(in_sport))
+        .withColumn("overall_share", F.sum("medals").over(of_code) / total)
+        .select(
+            "noc", "sport_id", "sport", "medals", "sport_share", "overall_share",
+            (F.col("sport_share") / F.col("overall_share")).alias("specialisation"),
+        )
+    )
+
+
+def title_streaks(m: Model) -> DataFrame:
+    """Committees that won gold in an event at two or more of its games in a row.
+
+    An event is a (sport, event name) over all games, its turns the distinct years that held
+    it. Each unbroken run of won turns is a row. Only one row per event and year, and per
+    event, year and winning code, reaches the windows.
+    """
+    event = ["sport_id", "event_name"]
+    held = (
+        m.sport_events.dropna(subset=event)
+        .join(m.games.where(F.col("year").isNotNull()).select("game_id", "year"), "game_id")
+        .select("event_id", *event, "year")
+    )
+    turns = held.select(*event, "year").distinct().withColumn(
+        "turn", F.row_number().over(Window.partitionBy(*event).orderBy("year"))
+    )
+    golds = _scoped_medals(m).where((F.col("medal") == "Gold") & F.col("noc").isNotNull()).select("noc", "event_id")
+    won = golds.join(held, "event_id").select("noc", *event, "year").distinct().join(turns, [*event, "year"])
+    run = F.col("turn") - F.row_number().over(Window.partitionBy("noc", *event).orderBy("turn"))
+    runs = won.withColumn("run", run).groupBy("noc", *event, "run").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count(F.lit(1)).alias("wins")
+    )
+    sports = m.sports.select("sport_id", F.col("name").alias("sport"))
+    return runs.where(F.col("wins") >= 2).join(sports, "sport_id", "left").select(
+        "sport_id", "sport", "event_name", "noc", "first_year", "last_year", "wins"
+    )

@@ -24,13 +24,15 @@ def csv_options(escape: str = '"') -> dict[str, str]:
     """Reader options for delivery files: comma-separated, ``"``-quoted, one header line.
 
     Quotes inside a field are doubled by default (``escape='"'``); pass ``escape='\\\\'``
-    for backslash-escaped files. Line ends may be LF or CRLF. Spark reads an empty
+    for backslash-escaped files. A quoted field may hold line breaks, so a
+    file is read by one task: deliveries should come as many files. Line ends may be LF or CRLF. Spark reads an empty
     unquoted field as NULL whatever the options say, so the null marker is a character
     deliveries never hold and ``read_result_csv`` turns NULL back into empty text;
     ``\\N`` and ``NULL`` stay text until cleaning.
     """
     return {
         "header": "true",
+        "multiLine": "true",
         "sep": ",",
         "quote": '"',
         "escape": escape,

@@ -13,7 +13,7 @@ import os
 import pytest
 
 from podium.functions.cleaning import clean_lines
-from podium.plans import analytics, reports, scoped
+from podium.plans import analytics, operations, reports, scoped
 from podium.plans.normalise import build_model
 from podium.sources.delivery import read_result_csv
 
@@ -150,3 +150,50 @@ def test_teammates(model):
     # Athletes 1 and 3 share no event; athlete 4 rowed Row Pair for Alpha at 2016 with athlete 3.
     assert comps[3] == (3, 2) and comps[4] == (3, 2)
     assert comps[1] == (1, 1)
+
+
+def test_cohort_and_its_filters(model):
+    london = 2
+    cohort = [("Ada", 1, london), ("Bea", 2, london), ("Cai", 3, london), ("Eli", 5, london)]
+    assert rows(operations.cte_cohort(model), "name", "athlete_id", "game_id") == cohort
+    assert rows(operations.join_semi(model), "athlete_id") == [(1,), (2,), (3,)]
+    assert rows(operations.join_anti(model), "athlete_id") == [(1,), (3,), (5,)]
+
+
+def test_every_line_finds_its_event(spark, scratch, model):
+    flat = clean_lines(read_result_csv(spark, os.path.join(scratch, "golden")))
+    found = operations.join_correlated_lookup(flat, model)
+    assert found.count() == 19 and found.where("id = 1").select("event_id").distinct().count() == 3
+
+
+def test_committee_sport_share(model):
+    found = {(r.noc, r.sport): r for r in scoped.committee_sport_share(model).collect()}
+    assert {k: r.medals for k, r in found.items()} == {
+        ("ALP", "Swimming"): 3, ("ALP", "Rowing"): 3, ("ALP", "Athletics"): 1, ("ALP", "Bobsleigh"): 1,
+        ("BET", "Swimming"): 2, ("BET", "Bobsleigh"): 2,
+    }
+    beta = found["BET", "Bobsleigh"]
+    assert (beta.sport_share, beta.overall_share, beta.specialisation) == pytest.approx((2 / 3, 1 / 3, 2))
+
+
+def test_title_streaks(model):
+    found = rows(scoped.title_streaks(model), "sport", "event_name", "noc", "first_year", "last_year", "wins")
+    assert found == [("Swimming", "Swim 100", "ALP", 2012, 2016, 2), ("Swimming", "Swim 200", "BET", 2012, 2016, 2)]
+
+
+def test_trend_compares_with_an_earlier_year(spark, model):
+    """Two summer games in 2012: neither is the other's previous one."""
+    games = [(1, "Summer", "Paris", 2012), (2, "Summer", "London", 2012), (4, "Summer", "Rio de Janeiro", 2016)]
+    changed = model.replace(games=spark.createDataFrame(games, "game_id long, season string, city string, year int"))
+    found = analytics.committee_participation_trend(changed).where("noc = 'BET'")
+    assert rows(found, "city", "athletes", "previous_athletes") == [
+        ("London", 2, None), ("Paris", 1, None), ("Rio de Janeiro", 2, 1),
+    ]
+
+
+def test_quoted_fields_may_hold_line_breaks(spark, scratch):
+    folder = os.path.join(scratch, "line-breaks")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "results.csv"), "w", encoding="utf-8") as f:
+        f.write(GOLDEN_CSV.split("\n")[0] + "\n" + '1,"Ada\nAnn",F,20,170,60,Alpha,ALP,2012 Summer,2012,Summer,London,Judo,Judo,Gold\n')
+    assert [r.name for r in read_result_csv(spark, folder).collect()] == ["Ada\nAnn"]

@@ -11,6 +11,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from podium import jobs
 from podium.functions.cleaning import clean_lines
 from podium.functions.text import fold_text
 from podium.plans import analytics, delivery, publish, validation
@@ -158,16 +159,24 @@ def test_age_quantiles_rank_bounds(spark, model):
             assert got[r["sport_id"]][col] in allowed
 
 
-def test_sample_is_bounded_and_repeatable(spark):
-    flat = clean_lines(read_result_lines(spark, data_dir("sf0.01")))
-    a = delivery.sample_lines_by_edition(flat, 0.01, seed=7)
-    b = delivery.sample_lines_by_edition(flat, 0.01, seed=7)
-    assert bag(a.collect()) == bag(b.collect())
-    n = {tuple(r[:3]): r["count"] for r in flat.groupBy("year", "season", "city").count().collect()}
-    kept = {tuple(r[:3]): r["count"] for r in a.groupBy("year", "season", "city").count().collect()}
-    for edition, total in n.items():
-        bound = 4 * math.sqrt(total * 0.01 * 0.99) + 1
-        assert abs(kept.get(edition, 0) - total * 0.01) <= bound
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_edition_sample_is_repeatable_and_within_bounds(spark, scale):
+    lines = read_result_lines(spark, data_dir(scale))
+    sample = delivery.sample_lines_by_edition(lines)
+    first = bag(sample.collect())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        assert bag(delivery.sample_lines_by_edition(lines).collect()) == first
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    every = bag(clean_lines(lines).collect())
+    assert first and all(n <= every[row] for row, n in first.items())
+    edition = ["year", "season", "city"]
+    totals = {tuple(r[:3]): r["count"] for r in clean_lines(lines).groupBy(*edition).count().collect()}
+    kept = {tuple(r[:3]): r["count"] for r in sample.groupBy(*edition).count().collect()}
+    for key, n in totals.items():
+        assert abs(kept.get(key, 0) - n * 0.01) <= 4 * math.sqrt(n * 0.01 * 0.99) + 1
 
 
 def test_name_search_matches_python(spark, model):
@@ -213,13 +222,15 @@ def test_teammate_components_match_union_find(spark, model):
     assert len(got) == model.athletes.count()
 
 
-def test_validation_fails_a_conflicting_delivery(spark):
+def test_validation_fails_a_conflicting_delivery(spark, scratch):
+    report = fresh(scratch, "violations")
     flat = clean_lines(read_result_lines(spark, data_dir("sf0.001")))
     with pytest.raises(ValueError, match="delivery rejected"):
-        validation.validate_or_fail(flat)
+        validation.validate_or_fail(flat, report)
+    assert bag(spark.read.parquet(report).collect()) == bag(validation.validate_model(flat).collect())
     clean = flat.where(F.col("id").isNotNull() & F.col("year").isNotNull()).dropDuplicates(["id"])
     clean = clean.where(F.length("team") <= 64).where(F.length("name") <= 128).where(F.length("event") <= 128)
-    validation.validate_or_fail(clean)
+    validation.validate_or_fail(clean, report)
 
 
 def test_load_delivery_writes_the_typed_flat_table(spark, scratch):
@@ -236,3 +247,40 @@ def test_load_delivery_writes_the_typed_flat_table(spark, scratch):
     row = flat.first()
     assert (row["id"], row["age"], row["height"], row["weight"], row["medal"]) == (7, 20, 165, None, "Bronze")
     assert dict(spark.read.parquet(flat_path).dtypes)["year"] == "int"
+
+
+def test_a_refused_refresh_leaves_the_stored_model(spark, scratch):
+    store = fresh(scratch, "kept")
+    flat = clean_lines(read_result_lines(spark, data_dir("sf0.001")))
+    validation.refresh_model(spark, flat.where("id is not null and year is not null").dropDuplicates(["id"]), store)
+    before = {t: bag(df.collect()) for t, df in Model.read(spark, store).tables().items()}
+    refused = validation.refresh_model(spark, flat, store).collect()
+    assert any(r["key_violations"] for r in refused)
+    assert before == {t: bag(df.collect()) for t, df in Model.read(spark, store).tables().items()}
+
+
+def test_writing_jobs_fill_their_output_folder(spark, scratch):
+    root, out = data_dir("sf0.001"), fresh(scratch, "outputs")
+    flat = bag(jobs.load_results_csv(spark, root, out).collect())
+    assert flat == bag(clean_lines(read_result_lines(spark, root)).collect())
+    bad = jobs.quarantine_bad_lines(spark, root, out)
+    passed = spark.read.parquet(f"{out}/flat.parquet").count()
+    assert bad.count() and bad.count() + passed == sum(flat.values())
+    merged = bag(jobs.upsert_delivery(spark, root, out).collect())
+    assert merged == bag(read_table(spark, out, "athlete_event_medal").collect())
+    assert merged == bag(jobs.upsert_delivery(spark, root, out).collect())
+    athletes = Model.read(spark, root).athletes
+    added = jobs.insert_select(spark, root, fresh(scratch, "athletes"))
+    assert added.count() and read_table(spark, out, "athletes").count() == athletes.count() + added.count()
+
+
+def test_file_summary_adds_up(spark):
+    lines, model = read_result_lines(spark, data_dir("sf0.01")), Model.read(spark, data_dir("sf0.01"))
+    found = {r.src_file: r.asDict() for r in delivery.delivery_file_summary(lines, model).collect()}
+    per_file = {r.src_file: r["count"] for r in lines.groupBy("src_file").count().collect()}
+    assert {f: r["lines"] for f, r in found.items()} == per_file
+    late = delivery.late_lines(clean_lines(lines)).groupBy("src_file").count().collect()
+    assert {f: r["late_lines"] for f, r in found.items() if r["late_lines"]} == {r.src_file: r["count"] for r in late}
+    reasons = validation.quarantine_bad_lines(lines).groupBy("src_file", "reason").count().collect()
+    assert all(found[r.src_file][r.reason] == r["count"] for r in reasons)
+    assert sum(r["medal_changes"] for r in found.values()) > 0
