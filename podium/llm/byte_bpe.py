@@ -23,13 +23,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from podium.llm.pieces import PieceStore, list_array, ragged_take, text_slices
+from podium.llm.pieces import PieceStore, list_array, ragged_take, slices, text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pieces of more bytes are merged over a heap: a matrix round costs the row's length.
 MATRIX_BYTES = 256
 NO_PAIR = np.int32(2**31 - 1)
+DECODED_IDS = 500_000
 IDS = T.ArrayType(T.IntegerType())
 
 
@@ -212,11 +213,13 @@ def decode_ids(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id") -> Data
     Bytes, not text: ids cut out of the middle of a text may split a character.
     """
 
+    def id_counts(batch: pa.RecordBatch) -> np.ndarray:
+        return np.asarray(pc.fill_null(pc.list_value_length(batch.column("ids")), 0), np.int64)
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = bpe_of(ranks)
-        for batch in batches:
-            lists = batch.column("ids")
-            counts = np.asarray(pc.fill_null(pc.list_value_length(lists), 0), np.int64)
+        for batch in (part for whole in batches if whole.num_rows for part in slices(whole, id_counts(whole), DECODED_IDS)):
+            lists, counts = batch.column("ids"), id_counts(batch)
             flat, sizes = bpe.decode(np.asarray(lists.flatten(), np.int64), counts)
             offsets = pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
             decoded = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, offsets, pa.py_buffer(flat)])

@@ -66,17 +66,22 @@ class PieceStore:
         return ragged_take(self.ids, self.starts[at], counts), np.diff(ends)
 
 
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a record batch into runs of rows whose ``sizes`` add up to about ``most``. A larger
+    row is in a run with few others."""
+    run = np.cumsum(sizes) // most
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        yield batch.slice(a, b - a)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows whose text is about ``max_bytes``, so that a
-    batch of very long texts is processed piece by piece. A longer text is a run of its own."""
+    """Non-empty runs of rows with about ``max_bytes`` of text, so that a batch of long texts
+    is processed piece by piece."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        size = pc.fill_null(pc.binary_length(batch.column(column)), 0)
-        run = np.cumsum(np.asarray(size, np.int64)) // max_bytes
-        cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            yield batch.slice(a, b - a)
+        if batch.num_rows:
+            size = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+            yield from slices(batch, np.asarray(size, np.int64), max_bytes)
 
 
 def list_array(flat: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.ListArray:
