@@ -180,19 +180,19 @@ def build_sports(spark: SparkSession, root: str) -> DataFrame:
 
 def build_sport_events(spark: SparkSession, root: str) -> DataFrame:
     flat = _clean_delivery(spark, root)
-    return normalise.build_sport_events(flat, normalise.build_sports(flat), normalise.build_games(flat))
+    return normalise.build_sport_events(flat, normalise.build_sports(flat), normalise.build_games(flat), sized=True)
 
 
 def build_athlete_game(spark: SparkSession, root: str) -> DataFrame:
     flat = _clean_delivery(spark, root)
-    return normalise.build_athlete_game(flat, normalise.build_games(flat), normalise.build_noc(flat))
+    return normalise.build_athlete_game(flat, normalise.build_games(flat), normalise.build_noc(flat), sized=True)
 
 
 def build_athlete_event_medal(spark: SparkSession, root: str) -> DataFrame:
     flat = _clean_delivery(spark, root)
     sports, games = normalise.build_sports(flat), normalise.build_games(flat)
-    events = normalise.build_sport_events(flat, sports, games)
-    return normalise.build_athlete_event_medal(flat, sports, games, events)
+    events = normalise.build_sport_events(flat, sports, games, sized=True)
+    return normalise.build_athlete_event_medal(flat, sports, games, events, sized=True)
 
 
 # Delivery: checks, validation and refresh.

@@ -54,8 +54,8 @@ def _design(rows: DataFrame, train: DataFrame) -> DataFrame:
     means = train.agg(*[F.avg(c).alias(f"mean_{c}") for c in MEASURES], F.avg("label").alias("base_rate")).first()
     rates = train.groupBy("noc").agg(F.sum("label").alias("medals"), F.count(F.lit(1)).alias("n"))
     base = means["base_rate"] or 0.0
-    # One row per committee code: a size-checked broadcast, so the results are never
-    # shuffled by committee (one code can hold a large share of them).
+    # One row per committee code: a staged table that Spark can broadcast, so the results
+    # need no shuffle by committee (one code can hold a large share of them).
     rates = materialize(
         rates.select(
             "noc", ((F.col("medals") + F.lit(PRIOR_WEIGHT * base)) / (F.col("n") + F.lit(PRIOR_WEIGHT))).alias("noc_rate")

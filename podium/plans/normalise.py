@@ -7,7 +7,7 @@ drops the line. Conflicting duplicates (an id with two names,
 a participation with two ages) are kept as separate rows: the checks report them.
 
 Every build first reduces the lines to the distinct combinations it needs, then joins
-the (small, materialised, size-checked) reference tables; the lines are never shuffled
+the (small, staged) reference tables; the lines are never shuffled
 on a low-cardinality key such as an edition or committee.
 """
 
@@ -48,7 +48,7 @@ def build_sports(flat: DataFrame) -> DataFrame:
 
 
 def _lookup(table: DataFrame, sized: bool) -> DataFrame:
-    """A reference table ready to join: size-checked here unless the caller already did."""
+    """A reference table ready to join: staged here unless the caller already did."""
     return table if sized else materialize(table)
 
 
@@ -61,8 +61,8 @@ def _with_sport_and_games(lines: DataFrame, sports: DataFrame, games: DataFrame,
 def build_sport_events(flat: DataFrame, sports: DataFrame, games: DataFrame, sized: bool = False) -> DataFrame:
     """Every distinct event name per built sport and edition, numbered by (game, sport, name).
 
-    ``sized``: the reference tables were already materialised and size-checked
-    (``sized_lookup``), so they are joined as given.
+    ``sized``: the reference tables are already staged, so they are joined
+    as given.
     """
     lines = flat.select("event", "sport", *EDITION).distinct()
     events = (
@@ -125,7 +125,7 @@ def build_athlete_event_medal(
 def build_model(flat: DataFrame) -> Model:
     """All seven tables from one delivery.
 
-    Each reference table is materialised and size-checked once (the independent ones
+    Each reference table is staged once (the independent ones
     concurrently), then joined as is by the builds that need it. Each build reads only
     the line fields it needs and reduces them to distinct values map-side, so the
     reference builds shuffle almost nothing.
