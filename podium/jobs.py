@@ -16,6 +16,8 @@ from podium.operators.joins import materialize, scratch_folder
 from podium.plans import (
     analytics,
     delivery,
+    extend,
+    forecast,
     imputation,
     matching,
     medal_model,
@@ -29,6 +31,7 @@ from podium.plans import (
 from podium.schema import FLAT_SCHEMA
 from podium.sources.delivery import load_results_csv as _clean_delivery
 from podium.sources.delivery import read_result_lines, write_flat
+from podium.sources.export import read_exported_csv, result_rows, write_result_csv
 from podium.sources.store import Model, table_path, write_model
 
 
@@ -483,3 +486,31 @@ def title_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_file_summary(spark: SparkSession, root: str) -> DataFrame:
     return delivery.delivery_file_summary(read_result_lines(spark, root), _model(spark, root))
+
+
+def result_history(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.result_history(_clean_delivery(spark, root), _model(spark, root))
+
+
+def debut_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.debut_cohorts(_model(spark, root))
+
+
+def medal_share_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.medal_share_forecast(_model(spark, root))
+
+
+def extend_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the model of ``root`` in ``out`` with everything its delivery adds; returns the
+    row counts per table."""
+    folder = out or scratch_folder(spark, "extended")
+    if folder.rstrip("/") != root.rstrip("/"):
+        write_model(_model(spark, root), folder)
+    return extend.extend_model(spark, _clean_delivery(spark, root), folder)
+
+
+def export_results_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the model as result CSV files to ``out/results``; returns the files' rows."""
+    folder = f"{out or scratch_folder(spark, 'export')}/results"
+    write_result_csv(result_rows(_model(spark, root)), folder)
+    return read_exported_csv(spark, folder)

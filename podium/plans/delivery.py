@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.functions.cleaning import CLEAN_LINES_SQL, clean_lines
@@ -231,6 +231,52 @@ WHERE r.medal IS DISTINCT FROM l.medal
 )
 
 
+def result_history(flat: DataFrame, model: Model) -> DataFrame:
+    """Which medal each (athlete, event) had from when to when: (athlete_id, event_id, medal,
+    valid_from, valid_to), a row per longest period without a change.
+
+    The stored medal comes first, with no ``valid_from``; then every delivery time sets the
+    greatest medal text of its lines, NULL lowest. The last period has no ``valid_to``. Lines
+    are reduced to one medal per delivery time before the periods are formed.
+    """
+    stored = model.athlete_event_medal.groupBy("athlete_id", "event_id").agg(F.max("medal").alias("medal"))
+    delivered = (
+        resolve_lines(flat, model)[0]
+        .groupBy("athlete_id", "event_id", F.col("delivered_at").alias("valid_from"))
+        .agg(F.max("medal").alias("medal"))
+    )
+    pair = Window.partitionBy("athlete_id", "event_id").orderBy(F.col("valid_from").asc_nulls_first())
+    before = F.lag(F.struct("medal")).over(pair)
+    return (
+        delivered.unionByName(stored, allowMissingColumns=True)
+        .withColumn("begins", ~before.eqNullSafe(F.struct("medal")))
+        .where("begins")
+        .select("athlete_id", "event_id", "medal", "valid_from", F.lead("valid_from").over(pair).alias("valid_to"))
+    )
+
+
+RESULT_HISTORY_SQL = f"""
+WITH flat AS ({CLEAN_LINES_SQL}),
+named AS (SELECT e.event_id, e.event_name, s.name AS sport, g.year, g.season, g.city,
+                 count(*) OVER (PARTITION BY e.event_name, s.name, g.year, g.season, g.city) AS k
+          FROM sport_events e JOIN sports s USING (sport_id) JOIN games g USING (game_id)),
+steps AS (
+  SELECT athlete_id, event_id, NULL AS since, max(medal) AS medal FROM athlete_event_medal GROUP BY ALL
+  UNION ALL
+  SELECT f.id, n.event_id, f.delivered_at, max(f.medal)
+  FROM flat f JOIN named n ON n.k = 1 AND f.event = n.event_name AND f.sport = n.sport
+   AND f.year = n.year AND f.season = n.season AND f.city = n.city
+  WHERE f.id IS NOT NULL GROUP BY f.id, n.event_id, f.delivered_at),
+changes AS (
+  SELECT * FROM steps
+  WINDOW w AS (PARTITION BY athlete_id, event_id ORDER BY since NULLS FIRST)
+  QUALIFY row_number() OVER w = 1 OR medal IS DISTINCT FROM lag(medal) OVER w)
+SELECT athlete_id, event_id, medal, since AS valid_from,
+       lead(since) OVER (PARTITION BY athlete_id, event_id ORDER BY since NULLS FIRST) AS valid_to
+FROM changes
+"""
+
+
 def new_athletes(flat: DataFrame, athletes: DataFrame) -> DataFrame:
     """Athletes whose delivered id is not stored yet, named as on their latest line
     (at equal times the greatest name and sex)."""

@@ -123,7 +123,7 @@ WHERE ag.age = (SELECT max(age) FROM athlete_game)
 """
 
 
-def _scoped_medals(m: Model) -> DataFrame:
+def scoped_medals(m: Model) -> DataFrame:
     """Distinct (noc code, athlete, event, games, medal) of scoped Gold/Silver/Bronze results,
     the team's code taken from the participation."""
     medals = scoped_results(m).where(is_medal(F.col("medal"))).select("athlete_id", "event_id", "game_id", "noc_id", "medal")
@@ -135,7 +135,7 @@ def _scoped_medals(m: Model) -> DataFrame:
 
 
 def _scoped_medal_counts(m: Model) -> DataFrame:
-    counts = _scoped_medals(m).groupBy("noc", "game_id").agg(*medal_count_columns())
+    counts = scoped_medals(m).groupBy("noc", "game_id").agg(*medal_count_columns())
     return counts.join(m.games.select("game_id", "city", "year", "season"), "game_id")
 
 
@@ -168,7 +168,7 @@ ORDER BY total DESC
 
 def medal_table_overall(m: Model) -> DataFrame:
     """Medals per committee code over all games, each athlete's medal in each event once."""
-    counts = _scoped_medals(m).groupBy("noc").agg(*medal_count_columns())
+    counts = scoped_medals(m).groupBy("noc").agg(*medal_count_columns())
     return counts.select(
         "noc", "gold", "silver", "bronze",
         (F.col("gold") + F.col("silver") + F.col("bronze")).alias("total"),
@@ -420,7 +420,7 @@ def committee_sport_share(m: Model) -> DataFrame:
     events = m.sport_events.select("event_id", "sport_id").join(
         m.sports.select("sport_id", F.col("name").alias("sport")), "sport_id"
     )
-    medals = _scoped_medals(m).select("noc", "athlete_id", "event_id").distinct().join(events, "event_id")
+    medals = scoped_medals(m).select("noc", "athlete_id", "event_id").distinct().join(events, "event_id")
     table = medals.groupBy("noc", "sport_id", "sport").agg(F.count(F.lit(1)).alias("medals"))
     in_sport, of_code = Window.partitionBy("sport_id"), Window.partitionBy("noc")
     total = single_value(table.agg(F.sum("medals").alias("total")), "total")
@@ -450,7 +450,7 @@ def title_streaks(m: Model) -> DataFrame:
     turns = held.select(*event, "year").distinct().withColumn(
         "turn", F.row_number().over(Window.partitionBy(*event).orderBy("year"))
     )
-    golds = _scoped_medals(m).where((F.col("medal") == "Gold") & F.col("noc").isNotNull()).select("noc", "event_id")
+    golds = scoped_medals(m).where((F.col("medal") == "Gold") & F.col("noc").isNotNull()).select("noc", "event_id")
     won = golds.join(held, "event_id").select("noc", *event, "year").distinct().join(turns, [*event, "year"])
     run = F.col("turn") - F.row_number().over(Window.partitionBy("noc", *event).orderBy("turn"))
     runs = won.withColumn("run", run).groupBy("noc", *event, "run").agg(
