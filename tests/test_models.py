@@ -4,6 +4,10 @@ output shape and determinism."""
 from __future__ import annotations
 
 import itertools
+import math
+import random
+import re
+import statistics
 
 from pyspark.sql import functions as F
 
@@ -15,47 +19,86 @@ from podium.sources.store import Model
 from .conftest import data_dir
 
 
-def brute_force_groups(m: Model) -> set[frozenset]:
-    names = {r["athlete_id"]: (r["name"], r["sex"]) for r in m.athletes.collect()}
+def same_words_groups(m: Model) -> set[frozenset]:
+    """Ids linked by equal name words, sex and committee code, by comparing all of them."""
     noc = {r["noc_id"]: r["noc"] for r in m.noc.collect()}
-    games: dict[tuple, set] = {}
+    codes: dict[int, set] = {}
     for r in m.athlete_game.collect():
-        name, sex = names.get(r["athlete_id"], (None, None))
-        code = noc.get(r["noc_id"])
-        if name is None or code is None:
-            continue
-        games.setdefault((fold_text(name), sex, code), {}).setdefault(r["athlete_id"], set()).add(r["game_id"])
-    groups = set()
-    for block, ids in games.items():
-        clash = {a for a, b in itertools.permutations(ids, 2) if ids[a] & ids[b]}
-        keep = frozenset(set(ids) - clash)
-        if len(keep) >= 2:
-            groups.add((block, keep))
-    return groups
+        if noc.get(r["noc_id"]) is not None:
+            codes.setdefault(r["athlete_id"], set()).add(noc[r["noc_id"]])
+    words = {r["athlete_id"]: (r["sex"], sorted(re.findall(r"[^\W_]+", fold_text(r["name"] or "")))) for r in m.athletes.collect()}
+    group = {a: {a} for a in words if a in codes and words[a][1]}
+    for a, b in itertools.combinations(sorted(group), 2):
+        if words[a] == words[b] and codes[a] & codes[b] and group[a] is not group[b]:
+            group[a] |= group[b]
+            for c in group[b]:
+                group[c] = group[a]
+    return {frozenset(g) for g in group.values() if len(g) > 1}
 
 
-def test_matching_equals_brute_force(spark):
-    m = Model.read(spark, data_dir("sf0.01"))
-    got = {}
+def found_groups(m: Model) -> set[frozenset]:
+    groups: dict[int, set] = {}
     for r in matching.duplicate_athlete_matching(m).collect():
-        got.setdefault((r["match_id"], r["noc"], r["sex"]), set()).add(r["athlete_id"])
-    assert {frozenset(v) for v in got.values()} == {g for _, g in brute_force_groups(m)}
+        groups.setdefault(r["match_id"], set()).add(r["athlete_id"])
+    return {frozenset(g) for g in groups.values()}
+
+
+def test_matching_equals_brute_force(spark):
+    m = Model.read(spark, data_dir("sf0.001"))
+    full = m.replace(athletes=m.athletes.where(~F.col("name").rlike(r"^\W*\w\b")))
+    assert found_groups(full) == same_words_groups(full)
 
 
 def test_matching_on_invented_athletes(spark):
-    # Invented athletes: 1 and 2 are one person spelt two ways at different games;
-    # 5 and 6 share a name but competed at the same games, so they are two people.
+    # Invented athletes, all of one committee: 1 to 3 are one name spelt in three ways, 4 and 5
+    # namesakes of unknown sex who met, 6 an initial that fits one full name, 8 one that fits two.
+    names = [
+        (1, "José Ruiz", "M"), (2, "RUIZ, Jose", "M"), (3, "Jose  Ruiz.", "M"), (4, "Li Na", None), (5, "li na", None),
+        (6, "K. Holm", "F"), (7, "Karin Holm", "F"), (8, "A. Berg", "F"), (9, "Anna Berg", "F"), (10, "Alva Berg", "F"),
+        (11, "Jose Ruiz", "F"), (12, None, "M"), (13, "", "M"), (14, "...", "M"),
+    ]
     tables = {
-        "noc": [(1, "ALP", "Alpha")],
-        "athletes": [(1, "José Ruiz", "M"), (2, "JOSE RUIZ", "M"), (4, "Ana", "F"), (5, "Li Na", "F"), (6, "li na", "F")],
+        "noc": [(1, "ALP", "Alpha")], "athletes": names,
         "games": [(1, "Summer", "London", 2012), (2, "Summer", "Rio de Janeiro", 2016)],
         "sports": [], "sport_events": [], "athlete_event_medal": [],
-        "athlete_game": [(1, 1, 20, None, None, 1), (2, 2, 24, None, None, 1), (4, 1, 22, None, None, 1),
-                         (5, 1, 30, None, None, 1), (6, 1, 31, None, None, 1)],
+        "athlete_game": [(i, 1 + (i in (2, 6)), 20, None, None, 1) for i, _, _ in names],
+    }
+    m = Model({t: spark.createDataFrame(rows, MODEL_SCHEMAS[t]) for t, rows in tables.items()})
+    found = {r.athlete_id: (r.match_id, r.shared_games, r.group_size) for r in matching.duplicate_athlete_matching(m).collect()}
+    assert found == {1: (1, 1, 3), 2: (1, 0, 3), 3: (1, 1, 3), 4: (4, 1, 2), 5: (4, 1, 2), 6: (6, 0, 2), 7: (6, 0, 2)}
+
+
+def test_medal_chance_learns_from_committee_and_sport(spark):
+    """Invented results: one committee wins 60 % in one sport, everyone else 10 %."""
+    draw = random.Random(3)
+    people = range(1, 3001)
+    results = [
+        (a, e, "Gold" if draw.random() < (0.6 if a % 4 == 0 and e == 1 else 0.1) else "No medal") for a in people for e in (1, 2)
+    ]
+    tables = {
+        "noc": [(i, f"C{i}", f"Team {i}") for i in range(4)], "athletes": [(a, f"Name {a}", "F") for a in people],
+        "games": [(1, "Summer", "London", 2012)], "sports": [(1, "Judo"), (2, "Luge")],
+        "sport_events": [(1, "One", 1, 1), (2, "Two", 2, 1)],
+        "athlete_game": [(a, 1, 25, 170, 60, a % 4) for a in people], "athlete_event_medal": results,
     }
     m = Model({t: spark.createDataFrame(rows, MODEL_SCHEMAS[t]) for t, rows in tables.items()})
-    got = sorted((r["match_id"], r["athlete_id"], r["group_size"]) for r in matching.duplicate_athlete_matching(m).collect())
-    assert got == [(1, 1, 2), (1, 2, 2)]
+    ours, plain = held_out_losses(medal_model.medal_chance_model(m))
+    assert ours < 0.95 * plain
+
+
+def held_out_losses(scored) -> tuple[float, float]:
+    """Mean log loss on held-out results: of the model, and of the overall training rate."""
+    rows = [(r.medal != "No medal", r.medal_chance, r.holdout) for r in scored.where("medal is not null").collect()]
+    rate = statistics.mean(won for won, _, held in rows if not held)
+    held = [(won, chance) for won, chance, held in rows if held]
+    return tuple(
+        -statistics.mean(math.log(c if won else 1 - c) for won, c in pairs) for pairs in (held, [(won, rate) for won, _ in held])
+    )
+
+
+def test_medal_chance_is_no_worse_than_the_overall_rate(spark):
+    ours, plain = held_out_losses(medal_model.medal_chance_model(Model.read(spark, data_dir("sf0.01"))))
+    assert ours <= plain * 1.001
 
 
 def test_medal_chance_scores_every_result(spark):
