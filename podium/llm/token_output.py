@@ -91,6 +91,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[0]
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.store = PieceStore(self._encode_words)
 
     def _encode_words(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -113,8 +114,11 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, given in UTF-8, and their number per text. The vocabulary ignores
-        case, so A-Z are lower-cased first, which leaves fewer distinct words."""
-        return self.store.ids_of([t.lower().replace(b"\n", b" ").split(b" ") if t else [] for t in texts])
+        case, so A-Z are lower-cased first, which leaves fewer distinct words. Its added tokens
+        do have a case, so texts that may hold one are left as they are."""
+        folded = [t.lower() if t else b"" for t in texts]
+        parts = [t if any(a in low for a in self.added) else low for t, low in zip(texts, folded, strict=True)]
+        return self.store.ids_of([p.replace(b"\n", b" ").split(b" ") if p else [] for p in parts])
 
 
 @lru_cache(maxsize=2)

@@ -32,7 +32,7 @@ def library(ranks):
 def mixed_texts(n: int) -> list[str]:
     """Made-up texts of word parts, blanks, digits, symbols and other scripts."""
     draw = random.Random(3)
-    parts = ["a", "ing", "the", " ", "  ", "é", "\n", "7", "!!", "Ω", "'s", "日本", "\x1c", "\x01", "T", "<|endoftext|>", "Σ", "ΑΣ", "İ"]
+    parts = ["a", "ing", "the", " ", "  ", "é", "\n", "7", "!!", "Ω", "'s", "日本", "\x1c", "\x01", "T", "<|endoftext|>", "<|ENDOFTEXT|>", "Σ", "ΑΣ", "İ"]
     return ["".join(draw.choices(parts, k=draw.randint(0, 400))) for _ in range(n)]
 
 
