@@ -35,22 +35,28 @@ class _Places(dict):
 class PieceStore:
     """Token ids of distinct pieces. ``encode`` turns a list of pieces into (ids, counts).
 
-    The store starts anew when it holds more than ``limit`` pieces, which bounds a
-    worker's memory and changes no result.
+    When the store holds more than ``limit`` pieces, it forgets all but the most used ones,
+    which bounds a worker's memory and changes no result.
     """
 
     def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
-        self.encode, self.limit = encode, limit
-        self._clear()
-
-    def _clear(self) -> None:
-        self.places = _Places()
+        self.encode, self.limit, self.places = encode, limit, _Places()
         self.ids, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keep pieces used more than once since the last time, at most half of the limit."""
+        most = np.argsort(-self.uses, kind="stable")[: self.limit // 2]
+        kept = np.sort(most[self.uses[most] > 1])
+        pieces = list(self.places)
+        self.places = _Places((pieces[old], new) for new, old in enumerate(kept.tolist()))
+        self.ids, self.counts = ragged_take(self.ids, self.starts[kept], self.counts[kept]), self.counts[kept]
+        self.starts, self.uses = np.cumsum(self.counts) - self.counts, np.zeros(len(kept), np.int64)
 
     def ids_of(self, texts: Sequence[list]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of texts given as lists of pieces: (all ids, ids per text)."""
         if len(self.places) > self.limit:
-            self._clear()
+            self._forget()
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         known = len(self.starts)
         place = self.places.__getitem__
@@ -61,6 +67,9 @@ class PieceStore:
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
             self.counts = np.concatenate([self.counts, counts])
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        uses = np.bincount(at, minlength=len(self.places))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
         counts = self.counts[at]
         ends = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], np.cumsum(sizes)])]
         return ragged_take(self.ids, self.starts[at], counts), np.diff(ends)

@@ -13,6 +13,7 @@ from tests.llm.conftest import ODD_ROWS
 from tokenizers import Tokenizer
 
 from podium.llm import byte_bpe, token_counts, token_output
+from podium.llm.pieces import PieceStore
 from podium.operators.joins import scratch_folder
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -104,6 +105,22 @@ def test_word_by_word_encoding_equals_whole_texts(spark, tokenizers):
     assert zlib.crc32(ids.tobytes()) and counts.sum() == len(ids)
 
 
+def test_a_full_store_keeps_frequent_pieces_and_right_ids():
+    encoded = []
+
+    def lengths(new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded.extend(new)
+        return np.concatenate([np.full(len(p), ord(p[0])) for p in new]), np.array([len(p) for p in new])
+
+    store = PieceStore(lengths, limit=8)
+    for i in range(40):
+        texts = [["aa", chr(200 + i) * 3, "b"], [], ["aa", "b"]]
+        ids, counts = store.ids_of(texts)
+        assert ids.tolist() == [ord(c) for pieces in texts for p in pieces for c in p] and counts.tolist() == [6, 0, 3]
+        assert len(store.places) <= 9
+    assert encoded.count("aa") == encoded.count("b") == 1
+
+
 def brute_sections(library, text: str, rule: str) -> list[int]:
     """Tokens per line by walking over the bytes of every token."""
     owner, line = [], 0
