@@ -33,13 +33,15 @@ def test_unusable_vectors_take_no_part_and_ties_go_by_id(spark):
     rows = [(i, good[i % 3], "v") for i in range(30)]
     rows += [(100, None, "v"), (101, [0.0] * 3, "v"), (102, [1.0, None, 1.0], "v"), (103, [math.nan, 1.0, 1.0], "v")]
     rows += [(104, [math.inf, 1.0, 1.0], "v"), (105, [1.0], "v"), (106, [], "v"), (None, good[0], "v")]
+    rows += [(20, good[2], "v"), (4, good[1], "v")]  # repeated rows: of a query and of another vector
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, vector string")
     found = nearest.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=40, probed_share=1.0)
     by_query = {}
     for r in sorted(found.collect(), key=lambda r: (r.query_id, r.rank)):
         by_query.setdefault(r.query_id, []).append((-r.score, r.vec_id))
     for query in (0, 20):
-        expected = sorted((-float(np.dot(good[query % 3], good[i % 3])), i) for i in range(30) if i != query)
+        others = [i for i in [*range(30), 4, 20] if i != query]
+        expected = sorted((-float(np.dot(good[query % 3], good[i % 3])), i) for i in others)
         assert by_query[query] == expected
     assert set(by_query) == {0, 20}
     assert nearest.nearest_neighbours(vectors.limit(0), vectors).count() == 0
