@@ -9,10 +9,16 @@ a number, a name, a date. A line is therefore parsed like a log message:
   parts but one, the variable field. Short rests are kept whole.
 
 A template recurs when it occurs in at least ``min_docs`` different documents. Copies of
-one document don't count as different: equal texts count once, and edited copies are known
-by their longest line, whose start they mostly share. At least a quarter of a template's
-documents must start their longest line differently. So lines of a copied document are not
-taken for boilerplate, and whole copies are left to document deduplication.
+one document don't count as different, so that lines of a copied document are not taken for
+boilerplate, and whole copies are left to document deduplication. Equal texts count once.
+Edited copies are known by what a text holds besides the line in question:
+
+- A line whose first and last words no other text has is the text's own. All lines of one
+  template have one of the two in common, so a recurring line is never an own line.
+- A text differs from all others if its own lines make up a quarter of the rest.
+- The remaining texts are copies of each other if the longest line of the rest starts alike.
+
+At least a quarter of a template's documents must be different.
 
 All counting is grouped counting of hashes: no two lines are ever compared.
 """
@@ -21,6 +27,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +36,38 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 from podium.llm.pieces import list_array, text_slices
-from podium.operators.joins import materialize
+from podium.operators.joins import lookup_join, materialize
 
 LEADING_WORDS = 3
 PARTS = 4
 # A rest of fewer words has no part that could vary without making unlike lines equal.
 MIN_REST = 2 * PARTS
+# Words at either end of a line by which it is found again in other texts.
+EDGE_WORDS = 6
 DIGIT = re.compile(r"\d")
 DIGIT_WORD = re.compile(r"\S*\d\S*")
 
 
+def masked_words(line: str) -> list[str]:
+    """The words of a line, those with a digit as a wildcard."""
+    return (DIGIT_WORD.sub("<*>", line) if DIGIT.search(line) else line).split()
+
+
+def edges(words: list[str]) -> list[str]:
+    """The first and the last words of a line. The last ones stay within the second half of
+    what varies, so lines of one template share one of the two."""
+    rest = len(words) - LEADING_WORDS
+    last = min(EDGE_WORDS, (rest + 1) // 2) if rest >= MIN_REST else EDGE_WORDS
+    return [f"first {' '.join(words[:EDGE_WORDS])}", f"last {' '.join(words[-last:])}"]
+
+
 def templates(line: str) -> list[str]:
     """The templates a line belongs to: its exact form first, then one per variable part."""
-    masked = DIGIT_WORD.sub("<*>", line) if DIGIT.search(line) else line
-    words = masked.split()
+    return word_templates(masked_words(line))
+
+
+def word_templates(words: list[str]) -> list[str]:
+    """``templates`` of a line given as its masked words."""
     path, rest = f"{len(words)} {' '.join(words[:LEADING_WORDS])}", words[LEADING_WORDS:]
     found = [f"{path}|{' '.join(rest)}"]
     if len(rest) >= MIN_REST:
@@ -56,50 +81,77 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def _hash(text: str) -> int:
+    return _signed(xxh3_64_intdigest(text.encode()))
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """text -> a row per distinct line: text hash, hash of the start of the text's longest
-    line, line hash, template hashes."""
+    """text -> a row per distinct line: text hash, line hash, characters of the line and of the
+    text's other lines, hash of the start of the longest other line, edge and template hashes."""
     for batch in text_slices(batches, "text"):
-        docs, lines, bodies, keys, counts = [], [], [], [], []
+        docs, lines, sizes, rests, bodies, ends, keys, counts = [], [], [], [], [], [], [], []
         for text in batch.column("text").to_pylist():
             own = [line for line in dict.fromkeys((text or "").split("\n")) if line and not line.isspace()]
             if not own:
                 continue
-            doc = _signed(xxh3_64_intdigest(text.encode()))
-            longest = max(own, key=len).split(None, LEADING_WORDS)
-            body = _signed(xxh3_64_intdigest(" ".join(longest[:LEADING_WORDS]).encode()))
+            doc, total = _hash(text), sum(map(len, own))
+            longest = nlargest(2, own, key=len)
+            starts = [_hash(" ".join(line.split(None, LEADING_WORDS)[:LEADING_WORDS])) for line in longest]
             for line in own:
-                found = templates(line)
+                words = masked_words(line)
+                found = word_templates(words)
                 docs.append(doc)
                 lines.append(_signed(xxh64_intdigest(line.encode(), 42)))
-                bodies.append(body)
-                keys += [_signed(xxh3_64_intdigest(t.encode())) for t in found]
+                sizes.append(len(line))
+                rests.append(total - len(line))
+                bodies.append(starts[0] if line != longest[0] else starts[1] if len(own) > 1 else 0)
+                ends += map(_hash, edges(words))
+                keys += map(_hash, found)
                 counts.append(len(found))
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(docs, pa.int64()), pa.array(bodies, pa.int64()), pa.array(lines, pa.int64()),
+                pa.array(docs, pa.int64()), pa.array(lines, pa.int64()), pa.array(sizes, pa.int64()),
+                pa.array(rests, pa.int64()), pa.array(bodies, pa.int64()),
+                list_array(np.array(ends, np.int64), np.full(len(docs), 2), pa.int64()),
                 list_array(np.array(keys, np.int64), np.array(counts, np.int64), pa.int64()),
             ],
-            names=["doc", "body", "line", "templates"],
+            names=["doc", "line", "size", "rest", "body", "edges", "templates"],
         )
 
 
+def _shared_sizes(parsed: DataFrame) -> DataFrame:
+    """(doc, shared): characters of the lines of a text that have an edge in common with another text."""
+    edge = parsed.select("doc", "line", "size", F.explode("edges").alias("edge"))
+    shared = edge.groupBy("edge").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("edge")
+    return (
+        edge.join(shared, "edge", "left_semi").groupBy("doc", "line").agg(F.max("size").alias("size"))
+        .groupBy("doc").agg(F.sum("size").alias("shared"))
+    )
+
+
 def recurring_lines(docs: DataFrame, min_docs: int = 3, text_col: str = "text") -> DataFrame:
     """(line, documents): hashes (``xxhash64``) of the lines whose template recurs, with the
     number of different documents that hold the template."""
     parsed = materialize(
         docs.select(docs[text_col].alias("text"))
-        .mapInArrow(_parse, "doc long, body long, line long, templates array<long>")
+        .mapInArrow(
+            _parse, "doc long, line long, size long, rest long, body long, edges array<long>, templates array<long>"
+        )
         .distinct()
     )
-    by_template = parsed.select("line", "body", F.explode("templates").alias("template"))
+    own = F.col("size") + F.col("rest") - F.coalesce("shared", F.lit(0))
+    bodies = lookup_join(parsed, _shared_sizes(parsed), ["doc"], "left").withColumn(
+        "body", F.when((own > 0) & (4 * own >= F.col("rest")), F.col("doc")).otherwise(F.col("body"))
+    )
     recurring = (
-        by_template.groupBy("template", "body").agg(F.count(F.lit(1)).alias("texts"))
+        bodies.select("body", F.explode("templates").alias("template"))
+        .groupBy("template", "body").agg(F.count(F.lit(1)).alias("texts"))
         .groupBy("template").agg(F.count(F.lit(1)).alias("documents"), F.sum("texts").alias("texts"))
         .where((F.col("documents") >= min_docs) & (4 * F.col("documents") >= F.col("texts")))
     )
     return (
-        by_template.join(recurring.select("template", "documents"), "template")
+        parsed.select("line", F.explode("templates").alias("template"))
+        .join(recurring.select("template", "documents"), "template")
         .groupBy("line").agg(F.max("documents").alias("documents"))
     )
 

@@ -105,6 +105,24 @@ def test_recurring_templates_go_and_copies_stay(spark):
         assert rows[i].text == texts[i] and rows[i].dropped_lines == 0
 
 
+def test_long_shared_lines_go_from_unrelated_documents(spark):
+    """Two notices, each longer than anything else in the made-up texts that hold them. The
+    edited copies of one text share long lines too, and keep them."""
+    draw = random.Random(8)
+    notice, terms = prose(draw, 250), prose(draw, 120)
+    bodies = [f"{prose(draw, 60)}\n{prose(draw, 50)}" for _ in range(30)]
+    texts = [f"{notice}\n{body}\n{terms}" for body in bodies]
+    copied = [prose(draw, n).split() for n in (90, 70, 60, 40)]
+    for _ in range(12):
+        lines = [list(words) for words in copied]
+        for line in draw.choices(lines, k=4):
+            line[draw.randrange(len(line))] = "edited"
+        texts.append("\n".join(map(" ".join, lines)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(docs).collect()}
+    assert rows == dict(enumerate(bodies + texts[30:]))
+
+
 def test_templates_generalise_one_part():
     words = "one two three four five six seven eight nine ten eleven twelve".split()
     other = [*words[:10], "changed", "twelve"]
