@@ -18,7 +18,8 @@ Edited copies are known by what a text holds besides the line in question:
 - A text differs from all others if its own lines make up a quarter of the rest.
 - The remaining texts are copies of each other if the longest line of the rest starts alike.
 
-At least a quarter of a template's documents must be different.
+At least a quarter of the texts that hold a template must be different documents. A text
+counts once, however many of its lines fit the template.
 
 All counting is grouped counting of hashes: no two lines are ever compared.
 """
@@ -87,9 +88,11 @@ def _hash(text: str) -> int:
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """text -> a row per distinct line: text hash, line hash, characters of the line and of the
-    text's other lines, hash of the start of the longest other line, edge and template hashes."""
+    text's other lines, hash of the start of the longest other line, edge hashes, hashes of the templates that the
+    text's earlier lines don't fit, and of those that they do."""
     for batch in text_slices(batches, "text"):
-        docs, lines, sizes, rests, bodies, ends, keys, counts = [], [], [], [], [], [], [], []
+        docs, lines, sizes, rests, bodies, ends = [], [], [], [], [], []
+        new, again = ([], []), ([], [])
         for text in batch.column("text").to_pylist():
             own = [line for line in dict.fromkeys((text or "").split("\n")) if line and not line.isspace()]
             if not own:
@@ -97,25 +100,29 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc, total = _hash(text), sum(map(len, own))
             longest = nlargest(2, own, key=len)
             starts = [_hash(" ".join(line.split(None, LEADING_WORDS)[:LEADING_WORDS])) for line in longest]
+            seen = set()
             for line in own:
                 words = masked_words(line)
-                found = word_templates(words)
+                found = [_hash(template) for template in word_templates(words)]
                 docs.append(doc)
                 lines.append(_signed(xxh64_intdigest(line.encode(), 42)))
                 sizes.append(len(line))
                 rests.append(total - len(line))
                 bodies.append(starts[0] if line != longest[0] else starts[1] if len(own) > 1 else 0)
                 ends += map(_hash, edges(words))
-                keys += map(_hash, found)
-                counts.append(len(found))
+                for (keys, counts), known in ((new, False), (again, True)):
+                    fitting = [key for key in found if (key in seen) == known]
+                    keys += fitting
+                    counts.append(len(fitting))
+                seen.update(found)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(docs, pa.int64()), pa.array(lines, pa.int64()), pa.array(sizes, pa.int64()),
                 pa.array(rests, pa.int64()), pa.array(bodies, pa.int64()),
                 list_array(np.array(ends, np.int64), np.full(len(docs), 2), pa.int64()),
-                list_array(np.array(keys, np.int64), np.array(counts, np.int64), pa.int64()),
+                *[list_array(np.array(keys, np.int64), np.array(counts, np.int64), pa.int64()) for keys, counts in (new, again)],
             ],
-            names=["doc", "line", "size", "rest", "body", "edges", "templates"],
+            names=["doc", "line", "size", "rest", "body", "edges", "templates", "again"],
         )
 
 
@@ -135,7 +142,8 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, text_col: str = "text")
     parsed = materialize(
         docs.select(docs[text_col].alias("text"))
         .mapInArrow(
-            _parse, "doc long, line long, size long, rest long, body long, edges array<long>, templates array<long>"
+            _parse,
+            "doc long, line long, size long, rest long, body long, edges array<long>, templates array<long>, again array<long>",
         )
         .distinct()
     )
@@ -150,7 +158,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, text_col: str = "text")
         .where((F.col("documents") >= min_docs) & (4 * F.col("documents") >= F.col("texts")))
     )
     return (
-        parsed.select("line", F.explode("templates").alias("template"))
+        parsed.select("line", F.explode(F.concat("templates", "again")).alias("template"))
         .join(recurring.select("template", "documents"), "template")
         .groupBy("line").agg(F.max("documents").alias("documents"))
     )

@@ -123,6 +123,16 @@ def test_long_shared_lines_go_from_unrelated_documents(spark):
     assert rows == dict(enumerate(bodies + texts[30:]))
 
 
+def test_footers_that_fill_a_document_go(spark):
+    """Each made-up document holds twenty lines of one template."""
+    draw = random.Random(9)
+    pages = [[prose(draw, 30) for _ in range(20)] for _ in range(6)]
+    texts = ["\n".join(f"{page}\nPage {n} of 20" for n, page in enumerate(book, 1)) for book in pages]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in line_dedup.drop_recurring_lines(docs).collect()}
+    assert all(rows[i].text == "\n".join(book) and rows[i].dropped_lines == 20 for i, book in enumerate(pages))
+
+
 def test_templates_generalise_one_part():
     words = "one two three four five six seven eight nine ten eleven twelve".split()
     other = [*words[:10], "changed", "twelve"]
