@@ -5,6 +5,9 @@
 - The root covers the section digests, so equal roots mean equal texts.
 - Below the paragraphs, runs of ``PIECE_WORDS`` words have short codes. They tell how much
   two texts share when a paragraph has changed, also where a text is one long paragraph.
+- A short text has few such runs, and an edit may touch them all. So texts of up to
+  ``MOST_PIECES`` runs also have a code per word, and those of up to as many words one per pair
+  of neighbouring characters.
 
 Comparing two trees from the root down finds the paragraphs that differ. Everything is
 built from Spark's own functions, so it runs inside the query plan.
@@ -21,20 +24,27 @@ SECTION = 16
 PIECE_WORDS = 8
 # Words with the blanks after them; a piece ends with its line.
 PIECE = rf"(?:\S++[^\S\n]*+){{1,{PIECE_WORDS}}}+"
+# Two texts are compared by shorter pieces if one of them has fewer pieces than this.
+FEW_PIECES = 5
+MOST_PIECES = 4 * FEW_PIECES
+WORD = r"\S++"
+# Overlapping pairs: the match itself is empty.
+PAIR = r"(?s)(?=(..))"
 CODE_MASK = (1 << 30) - 1
 
 
+def _codes(text: Column, pattern: str, group: int = 0) -> Column:
+    return F.transform(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
+        lambda p: F.xxhash64(p).bitwiseAND(F.lit(CODE_MASK)).cast("int"),
+    )
+
+
 def merkle_tree(text: Column) -> Column:
     """Struct of root, section and paragraph digests and piece codes. Null counts as empty."""
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.transform(F.split(text, "\n"), lambda p: F.md5(p.cast("binary")))
-    return F.struct(
-        paragraphs.alias("paragraphs"),
-        F.transform(
-            F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)),
-            lambda p: F.xxhash64(p).bitwiseAND(F.lit(CODE_MASK)).cast("int"),
-        ).alias("pieces"),
-    )
+    return F.struct(paragraphs.alias("paragraphs"), _codes(text, PIECE).alias("pieces"))
 
 
 def with_tree(df: DataFrame, text_col: str, name: str) -> DataFrame:
@@ -43,7 +53,14 @@ def with_tree(df: DataFrame, text_col: str, name: str) -> DataFrame:
     paragraphs = F.col(f"{name}.paragraphs")
     firsts = F.sequence(F.lit(1), F.size(paragraphs), F.lit(SECTION))
     sections = F.transform(firsts, lambda i: F.md5(F.array_join(F.slice(paragraphs, i, F.lit(SECTION)), "").cast("binary")))
-    joined = leaves.withColumn(name, F.col(name).withField("sections", sections))
+    short = F.size(f"{name}.pieces") <= MOST_PIECES
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    joined = leaves.withColumn(
+        name,
+        F.col(name).withField("sections", sections)
+        .withField("words", F.when(short, _codes(text, WORD)))
+        .withField("pairs", F.when(short & (F.size(_codes(text, WORD)) <= MOST_PIECES), _codes(text, PAIR, 1))),
+    )
     return joined.withColumn(name, F.col(name).withField("root", F.md5(F.array_join(f"{name}.sections", "").cast("binary"))))
 
 
@@ -53,10 +70,26 @@ def fingerprint(tree: str) -> Column:
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of common piece codes of two trees: 1 for equal roots, 0 for nothing in common."""
-    left, right = F.array_distinct(f"{a}.pieces"), F.array_distinct(f"{b}.pieces")
-    common = 2.0 * F.size(F.array_intersect(left, right)) / F.greatest(F.size(left) + F.size(right), F.lit(1))
-    return F.when(F.col(f"{a}.root") == F.col(f"{b}.root"), F.lit(1.0)).otherwise(common)
+    """Share of common codes of two trees: 1 for equal roots, 0 for nothing in common.
+
+    Compares pieces; if a text has few of them, words; if few of those, pairs of characters.
+    Both texts use the same kind, so a shorter kind needs both trees to have it.
+    """
+
+    def common(level: str) -> Column:
+        left, right = F.array_distinct(f"{a}.{level}"), F.array_distinct(f"{b}.{level}")
+        return 2.0 * F.size(F.array_intersect(left, right)) / F.greatest(F.size(left) + F.size(right), F.lit(1))
+
+    def shorter(level: str, following: str) -> Column:
+        few = F.least(F.size(f"{a}.{level}"), F.size(f"{b}.{level}")) < FEW_PIECES
+        return few & F.col(f"{a}.{following}").isNotNull() & F.col(f"{b}.{following}").isNotNull()
+
+    return (
+        F.when(F.col(f"{a}.root") == F.col(f"{b}.root"), F.lit(1.0))
+        .when(~shorter("pieces", "words"), common("pieces"))
+        .when(~shorter("words", "pairs"), common("words"))
+        .otherwise(common("pairs"))
+    )
 
 
 def changed_paragraphs(a: str, b: str) -> Column:

@@ -78,6 +78,17 @@ def test_edited_documents_stay_alike(spark):
     assert longer.near_edited.mean() > 0.6 and (longer.near_edited >= longer.near_next).mean() > 0.95
 
 
+def test_short_texts_stay_alike_after_an_edit(spark):
+    pairs = [
+        ("one two three four five six seven eight", "one two three four five six other words"),
+        ("Hello.", "HelloA"),
+        ("one two three four five six", "nothing of this is in there"),
+    ]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    trees = fingerprints.with_tree(fingerprints.with_tree(df, "a", "ta"), "b", "tb")
+    assert [r[0] for r in trees.select(fingerprints.likeness("ta", "tb")).collect()] == [0.75, 0.8, 0.0]
+
+
 def test_changed_paragraphs_are_located(spark):
     lines = [f"paragraph number {i} of the text" for i in range(50)]
     changed = [*lines[:20], "something else", *lines[21:]]
