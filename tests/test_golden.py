@@ -77,7 +77,24 @@ def test_athlete_career(model):
     assert reports.athlete_career(model, 999).count() == 0
 
 
+def test_career_order(spark, model):
+    """Invented results of one athlete: unknown age first, then age, Gold, Silver and the rest."""
+    games = [(7, g, age, None, None, 1) for g, age in ((1, 30), (2, None), (3, 22))]
+    medals = [(7, 1, "No medal"), (7, 2, "Silver"), (7, 3, None), (7, 4, "Gold"), (7, 5, "Bronze")]
+    changed = model.replace(
+        athletes=spark.createDataFrame([(7, "Ada", "F")], model.athletes.schema),
+        athlete_game=spark.createDataFrame(games, model.athlete_game.schema),
+        athlete_event_medal=spark.createDataFrame(medals, model.athlete_event_medal.schema),
+    )
+    career = reports.athlete_career(changed, 7).collect()
+    assert [r.age for r in career] == [None] * 5 + [22] * 5 + [30] * 5
+    for block in (career[:5], career[5:10], career[10:]):
+        assert [r.medal for r in block][:2] == ["Gold", "Silver"]
+        assert {r.medal for r in block[2:]} == {"Bronze", "No medal", None}
+
+
 def test_event_and_sport_counts(model):
+    assert [r.year for r in reports.events_per_games(model).collect()] == [2010, 2012, 2014, 2016]
     assert rows(reports.events_per_games(model), "year", "sport_count") == [(2010, 2), (2012, 4), (2014, 1), (2016, 3)]
     assert rows(reports.sports_per_games(model), "year", "sport_count") == [(2010, 1), (2012, 3), (2014, 1), (2016, 2)]
 
@@ -160,6 +177,13 @@ def test_cohort_and_its_filters(model):
     assert rows(operations.join_anti(model), "athlete_id") == [(1,), (3,), (5,)]
 
 
+def test_grouped_athletes(model):
+    assert rows(operations.group_having(model), "athlete_id", "n_seasons") == [(5, 2), (6, 2)]
+    assert rows(operations.group_dependent_columns(model), "athlete_id", "name", "n") == [
+        (1, "Ada", 2), (2, "Bea", 2), (3, "Cai", 1), (4, "Dov", 1), (5, "Eli", 1), (10, "Ada", 1),
+    ]
+
+
 def test_every_line_finds_its_event(spark, scratch, model):
     flat = clean_lines(read_result_csv(spark, os.path.join(scratch, "golden")))
     found = operations.join_correlated_lookup(flat, model)
