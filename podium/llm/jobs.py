@@ -19,10 +19,13 @@ from podium.llm import (
     mixing,
     near_dedup,
     nearest,
+    pair_index,
+    periodic_runs,
     quality,
     token_counts,
     token_output,
     url_filter,
+    whitening,
 )
 from podium.operators.joins import scratch_folder
 
@@ -130,3 +133,34 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     return token_output.read_documents(spark, files).select(
         "doc_id", "start", F.floor(F.octet_length("ids_le") / 4).alias("n_tokens"), F.crc32("ids_le").alias("ids_crc32")
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place along the four leading components of all distinct vectors."""
+    return whitening.whitened_components(_table(spark, folder, "embeddings"))
+
+
+def word_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids of the word vocabulary and of the text decoded from them."""
+    definition = Path(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER).read_text()
+    encoded = pair_index.encode_texts(_table(spark, folder, "documents"), definition)
+    decoded = pair_index.decode_ids(encoded, definition)
+    return decoded.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, the number of its runs, the longest one, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("l"), r["start"].alias("s"), r["period"].alias("p"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")))
+    listed = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    found = found.withColumn("longest", longest)
+    length, period = -F.col("longest.l"), F.col("longest.p")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.s").alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
