@@ -27,6 +27,7 @@ from podium.llm.pieces import PieceStore, ragged_take, text_slices
 MARK = "\x01"
 END, GONE = -1, -2
 DECODED_IDS = 300_000
+WORDS_HELD = 250_000
 
 
 class PairIndexBpe:
@@ -58,7 +59,8 @@ class PairIndexBpe:
         self.token_bytes = np.frombuffer(b"".join(spelt), np.uint8)
         self.token_length = np.array([len(t) for t in spelt], np.int64)
         self.token_start = np.cumsum(self.token_length) - self.token_length
-        self.words, self.parts = PieceStore(self.merge), PieceStore(self.encode_parts)
+        self.words = PieceStore(self.merge, WORDS_HELD)
+        self.parts = PieceStore(self.encode_parts, WORDS_HELD)
 
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of pre-tokenized words, and their number per word."""
