@@ -32,7 +32,7 @@ from podium.schema import FLAT_SCHEMA
 from podium.sources.delivery import load_results_csv as _clean_delivery
 from podium.sources.delivery import read_result_lines, write_flat
 from podium.sources.export import read_exported_csv, result_rows, write_result_csv
-from podium.sources.store import Model, table_path, write_model
+from podium.sources.store import Model, commit_tables, write_model
 
 
 def _model(spark: SparkSession, root: str) -> Model:
@@ -458,13 +458,13 @@ def table_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_select(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Append the delivered athletes that the store lacks to a copy of its athletes table,
-    ``out/athletes.parquet``; returns the appended rows."""
+    """Append the delivered athletes that the store lacks to a copy of its athletes table in
+    ``out``; returns the appended rows."""
     folder, model = out or scratch_folder(spark, "athletes"), _model(spark, root)
     added = materialize(delivery.new_athletes(_clean_delivery(spark, root), model.athletes))
     if folder.rstrip("/") != root.rstrip("/"):
         write_model(model, folder, ("athletes",))
-    delivery.append_rows(added, table_path(folder, "athletes"), ["athlete_id", "name", "sex"])
+    commit_tables(spark, folder, added={"athletes": added})
     return added
 
 

@@ -19,7 +19,7 @@ from podium.plans import reports
 from podium.plans.normalise import build_model
 from podium.plans.validation import quarantine_reason
 from podium.schema import CSV_FIELDS
-from podium.sources.store import Model, read_table, table_path, write_model
+from podium.sources.store import Model, commit_tables, read_table
 
 EDITION = ["year", "season", "city"]
 DAY_MICROS = 86_400_000_000
@@ -291,27 +291,17 @@ def new_athletes(flat: DataFrame, athletes: DataFrame) -> DataFrame:
 def upsert_delivery(spark: SparkSession, flat: DataFrame, store: str, quarantine: str) -> DataFrame:
     """Merge a delivery into the model stored under ``store``.
 
-    Unresolved lines are written to ``quarantine`` (replaced on rerun), athletes with new
-    ids are appended, and the results table is replaced by the merged rows, which are
-    materialised in the checkpoint folder first so the overwrite reads nothing it
-    replaces. A rerun with the same delivery changes nothing. Returns the stored results
-    after the merge.
+    Unresolved lines are written to ``quarantine`` (replaced on rerun). Then the merged results and
+    the athletes with new ids reach readers in one step. A rerun with the same delivery changes
+    nothing. Returns the stored results after the merge.
     """
     model = Model.read(spark, store)
-    resolved, unresolved = resolve_lines(flat, model)
-    unresolved.write.mode("overwrite").parquet(quarantine)
-    merged = materialize(merge_results(flat, model))
-    append_rows(new_athletes(flat, model.athletes), table_path(store, "athletes"), ["athlete_id", "name", "sex"])
-    write_model(Model.read(spark, store).replace(athlete_event_medal=merged), store, ("athlete_event_medal",))
+    resolve_lines(flat, model)[1].write.mode("overwrite").parquet(quarantine)
+    added = materialize(new_athletes(flat, model.athletes))
+    commit_tables(spark, store, {"athlete_event_medal": merge_results(flat, model)}, {"athletes": added})
     return read_table(spark, store, "athlete_event_medal")
 
 
-def append_rows(rows: DataFrame, table: str, columns: list[str]) -> None:
-    """Append a query result to a stored table by column list (INSERT ... SELECT): only
-    the new rows are written, as new files beside the existing ones."""
-    rows.select(*columns).write.mode("append").parquet(table)
-
-
 def delivery_medal_table(flat: DataFrame) -> DataFrame:
     """The medal table straight from a delivery: build the model (keys not enforced,
     nothing stored) and report medals per committee code and games."""

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from podium.operators.joins import materialize
 from podium.operators.keys import assign_ids
-from podium.plans.delivery import EDITION, append_rows
+from podium.plans.delivery import EDITION
 from podium.schema import FOREIGN_KEYS, MODEL_SCHEMAS, MODEL_TABLES
-from podium.sources.store import Model, table_path
+from podium.sources.store import Model, commit_tables
 
 
 def _next_id(m: Model, table: str, id_col: str) -> int:
@@ -117,10 +117,9 @@ def added_rows(flat: DataFrame, m: Model) -> dict[str, DataFrame]:
 def extend_model(spark: SparkSession, flat: DataFrame, store: str) -> DataFrame:
     """Append what ``flat`` adds to the model stored under ``store``; stored rows and ids stay.
 
-    Referenced tables are appended before those that refer to them, so references hold at
-    any time, and a rerun after a failure adds only what is still missing. Returns
-    (table_name, stored, added, conflicts), a row per table: its rows before, the rows added,
-    and how many of those had several values in the delivery.
+    All tables change at once, and a rerun adds only what is still missing. Returns (table_name, stored,
+    added, conflicts), a row per table: its rows before, the rows added, and how many of those
+    had several values in the delivery.
     """
     m = Model.read(spark, store)
     added = added_rows(flat, m)
@@ -131,6 +130,5 @@ def extend_model(spark: SparkSession, flat: DataFrame, store: str) -> DataFrame:
         return table, getattr(m, table).count(), rows, conflicts
 
     counts = [summary(t) for t in MODEL_TABLES]
-    for table in MODEL_TABLES:  # parents come first in this order
-        append_rows(added[table], table_path(store, table), MODEL_SCHEMAS[table].names)
+    commit_tables(spark, store, added={t: added[t].select(*MODEL_SCHEMAS[t].names) for t in MODEL_TABLES})
     return spark.createDataFrame(counts, "table_name string, stored bigint, added bigint, conflicts bigint")

@@ -8,8 +8,9 @@ inference), oldest first, cleans every line as the batch load does, and:
 * ``start_medal_tally`` keeps a running medal count per committee code and edition;
 * ``start_daily_counts`` keeps line and medal-line counts per UTC day and edition.
 
-The two aggregations keep their state in the checkpoint and rewrite their (small)
-result table after every micro-batch, so a re-run batch rewrites the same rows. They
+The two aggregations keep their state in the checkpoint and renew their (small)
+result table after every micro-batch, so a re-run batch gives the same rows; ``read_counts`` always finds a
+complete table. They
 use no watermark on purpose: lines may land weeks late and must still count. Their
 state holds one row per group (committee x edition, or day x edition), which grows
 with the number of editions and days, not with the number of lines.
@@ -17,6 +18,8 @@ with the number of editions and days, not with the number of lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +28,10 @@ from podium.functions.cleaning import clean_lines
 from podium.operators.relational import medal_count_columns
 from podium.schema import CSV_TEXT_SCHEMA, MEDALS, RAW_LINE_SCHEMA
 from podium.sources.delivery import csv_options
+from podium.sources.store import commit_tables, read_table, remove_version
 
 EDITION = ["year", "season", "city"]
+COUNTS = "counts"
 
 
 def read_landing(spark: SparkSession, landing: str, fmt: str = "csv", files_per_batch: int | None = None) -> DataFrame:
@@ -86,28 +91,39 @@ def daily_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _rewrite_table(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _publish_to(folder: str) -> Callable[[DataFrame, int], None]:
+    """Put each batch before readers of ``folder`` in one step. The version before the last one stays for
+    readers that are still at it; older ones of this run are removed."""
+    made: list[str] = []
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        made.append(commit_tables(batch.sparkSession, folder, {COUNTS: batch}))
+        if len(made) > 2:
+            remove_version(batch.sparkSession, folder, made.pop(0))
 
-    return write
+    return publish
 
 
-def _start_aggregate(agg: DataFrame, table: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def _start_aggregate(agg: DataFrame, folder: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return (
         agg.writeStream.outputMode("complete")
-        .foreachBatch(_rewrite_table(table))
+        .foreachBatch(_publish_to(folder))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def start_medal_tally(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the running medal tally in ``table``, rewritten after every micro-batch."""
-    return _start_aggregate(medal_tally(lines), table, checkpoint, trigger)
+def start_medal_tally(lines: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the running medal tally in ``folder``, renewed after every micro-batch."""
+    return _start_aggregate(medal_tally(lines), folder, checkpoint, trigger)
+
+
+def start_daily_counts(lines: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the per-day delivery counts in ``folder``, renewed after every micro-batch."""
+    return _start_aggregate(daily_counts(lines), folder, checkpoint, trigger)
 
 
-def start_daily_counts(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the per-day delivery counts in ``table``, rewritten after every micro-batch."""
-    return _start_aggregate(daily_counts(lines), table, checkpoint, trigger)
+def read_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The tally or counts as of the last finished micro-batch, also while the next one is written."""
+    return read_table(spark, folder, COUNTS)

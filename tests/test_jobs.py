@@ -38,7 +38,7 @@ def test_refresh_writes_only_valid_models_and_is_idempotent(spark, scratch):
     store = fresh(scratch, "refresh")
     summary = {r["table_name"]: r["key_violations"] for r in validation.refresh_model(spark, flat, store).collect()}
     assert any(v > 0 for v in summary.values())
-    assert not os.path.exists(os.path.join(store, "athletes.parquet"))
+    assert not os.path.exists(store)
     # Keep only lines that cannot conflict: one line per (id) and natural key.
     first = flat.where(F.col("id").isNotNull()).dropDuplicates(["id"])
     first = first.where(F.col("year").isNotNull())
@@ -113,7 +113,7 @@ def test_streams_resume_without_loss_or_repeats(spark, scratch):
     assert [r["id"] for r in got] == [1, 2, 3, 3]
     assert got[1]["age"] is None and got[2]["height"] is None
     tally = {(r["noc"], r["year"]): (r["gold"], r["silver"], r["bronze"], r["other_lines"])
-             for r in spark.read.parquet(tally_t).collect()}
+             for r in results.read_counts(spark, tally_t).collect()}
     assert tally == {("ALP", 2012): (1, 0, 0, 0), ("BET", 2012): (0, 0, 0, 1), ("GAM", 2010): (0, 0, 2, 0)}
 
 
