@@ -18,21 +18,25 @@ from podium.plans import (
     delivery,
     extend,
     forecast,
+    headcounts,
     imputation,
     matching,
     medal_model,
     normalise,
     operations,
     publish,
+    repair,
     reports,
     scoped,
+    upkeep,
     validation,
 )
-from podium.schema import FLAT_SCHEMA
+from podium.schema import FLAT_SCHEMA, MODEL_SCHEMAS, MODEL_TABLES
+from podium.sources.buckets import bucketed_model, store_in_buckets
 from podium.sources.delivery import load_results_csv as _clean_delivery
 from podium.sources.delivery import read_result_lines, write_flat
 from podium.sources.export import read_exported_csv, result_rows, write_result_csv
-from podium.sources.store import Model, commit_tables, write_model
+from podium.sources.store import Model, commit_tables, read_table, write_model
 
 
 def _model(spark: SparkSession, root: str) -> Model:
@@ -256,9 +260,7 @@ def medal_corrections(spark: SparkSession, root: str) -> DataFrame:
 def upsert_delivery(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the model of ``root`` merged with its delivery in ``out``, with the lines that
     name no stored event in ``out/unresolved.parquet``; returns the merged results."""
-    folder = out or scratch_folder(spark, "merged")
-    if folder.rstrip("/") != root.rstrip("/"):
-        write_model(_model(spark, root), folder)
+    folder = _copied(spark, root, out, "merged")
     return delivery.upsert_delivery(spark, _clean_delivery(spark, root), folder, f"{folder}/unresolved.parquet")
 
 
@@ -503,10 +505,7 @@ def medal_share_forecast(spark: SparkSession, root: str) -> DataFrame:
 def extend_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the model of ``root`` in ``out`` with everything its delivery adds; returns the
     row counts per table."""
-    folder = out or scratch_folder(spark, "extended")
-    if folder.rstrip("/") != root.rstrip("/"):
-        write_model(_model(spark, root), folder)
-    return extend.extend_model(spark, _clean_delivery(spark, root), folder)
+    return extend.extend_model(spark, _clean_delivery(spark, root), _copied(spark, root, out, "extended"))
 
 
 def export_results_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -514,3 +513,50 @@ def export_results_csv(spark: SparkSession, root: str, out: str | None = None) -
     folder = f"{out or scratch_folder(spark, 'export')}/results"
     write_result_csv(result_rows(_model(spark, root)), folder)
     return read_exported_csv(spark, folder)
+
+
+def event_doubles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.event_doubles(_model(spark, root))
+
+
+def _copied(spark: SparkSession, root: str, out: str | None, name: str) -> str:
+    """``out`` (or a temporary folder) with the model of ``root``, unless it is the same folder."""
+    folder = out or scratch_folder(spark, name)
+    if folder.rstrip("/") != root.rstrip("/"):
+        write_model(_model(spark, root), folder)
+    return folder
+
+
+def update_medal_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the model of ``root`` with its delivery in ``out`` and keep a medal table there;
+    returns the counts and ranks that changed."""
+    return upkeep.update_medal_table(spark, _clean_delivery(spark, root), _copied(spark, root, out, "medals"))
+
+
+def repair_delivery_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the model of ``root`` in ``out`` with the results of misspelt lines, and what no
+    repair helps in ``out/beyond-repair.parquet``; returns the repaired lines."""
+    folder = _copied(spark, root, out, "repaired")
+    return repair.repair_delivery(spark, read_result_lines(spark, root), folder, f"{folder}/beyond-repair.parquet")
+
+
+def merge_duplicate_athletes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the duplicate athletes of the archive tables into ``out``; returns the id that stays for each athlete."""
+    tables = {t: read_table(spark, root, t) for t in MODEL_TABLES}
+    for table in ("athletes", "athlete_game", "athlete_event_medal"):
+        tables[table] = spark.read.schema(MODEL_SCHEMAS[table]).parquet(f"{root}/archive_{table}.parquet")
+    return matching.merge_duplicate_athletes(spark, Model(tables), out or scratch_folder(spark, "people"))
+
+
+def join_in_buckets(spark: SparkSession, root: str, out: str | None = None, buckets: int = 16) -> DataFrame:
+    """Store the athlete-keyed tables in ``out`` in buckets and run the many-to-many join on them, without a shuffle."""
+    model, folder = _model(spark, root), out or scratch_folder(spark, "buckets")
+    store_in_buckets(model, folder, buckets)
+    return operations.join_many_to_many(bucketed_model(model, folder, buckets))
+
+
+def athletes_by_season(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store a bitmap of athletes per committee code and games in ``out`` and count them by season."""
+    path, model = f"{out or scratch_folder(spark, 'headcounts')}/athlete_bitmaps.parquet", _model(spark, root)
+    headcounts.athlete_bitmaps(model).write.mode("overwrite").parquet(path)
+    return headcounts.athletes_by_season(spark.read.parquet(path), model.games)

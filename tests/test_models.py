@@ -14,22 +14,41 @@ from pyspark.sql import functions as F
 from podium.functions.text import fold_text
 from podium.plans import matching, medal_model
 from podium.schema import MODEL_SCHEMAS
-from podium.sources.store import Model
+from podium.sources.store import Model, read_table
 
 from .conftest import data_dir
 
 
-def same_words_groups(m: Model) -> set[frozenset]:
-    """Ids linked by equal name words, sex and committee code, by comparing all of them."""
+def alike_groups(m: Model) -> set[frozenset]:
+    """Ids linked by name, sex, committee code and year of birth, by comparing all of them."""
+    years = {r["game_id"]: r["year"] for r in m.games.collect()}
+    born: dict[int, int] = {}
     noc = {r["noc_id"]: r["noc"] for r in m.noc.collect()}
     codes: dict[int, set] = {}
     for r in m.athlete_game.collect():
+        if r["age"] is not None and years.get(r["game_id"]) is not None:
+            born[r["athlete_id"]] = min(born.get(r["athlete_id"], 9999), years[r["game_id"]] - r["age"])
         if noc.get(r["noc_id"]) is not None:
             codes.setdefault(r["athlete_id"], set()).add(noc[r["noc_id"]])
-    words = {r["athlete_id"]: (r["sex"], sorted(re.findall(r"[^\W_]+", fold_text(r["name"] or "")))) for r in m.athletes.collect()}
-    group = {a: {a} for a in words if a in codes and words[a][1]}
+    people = {}
+    for r in m.athletes.collect():
+        name = fold_text(r["name"] or "")
+        words = re.findall(r"[^\W_]+", name)
+        family, _, given = name.partition(",")
+        turned = re.findall(r"[^\W_]+", f"{given} {family}")
+        people[r["athlete_id"]] = (r["sex"], sorted(words), f"{turned[0]} {turned[-1]}" if words else "")
+
+    def alike(a: int, b: int) -> bool:
+        (sex, words, ends), (other_sex, other_words, other_ends) = people[a], people[b]
+        near = ends == other_ends or (
+            len(ends) == len(other_ends) > 8 and sum(x != y for x, y in zip(ends, other_ends, strict=True)) == 1
+        )
+        ages = born.get(a) == born.get(b) if None in (born.get(a), born.get(b)) else abs(born[a] - born[b]) <= 1
+        return sex == other_sex and ages and (words == other_words or near)
+
+    group = {a: {a} for a in people if a in codes and people[a][1]}
     for a, b in itertools.combinations(sorted(group), 2):
-        if words[a] == words[b] and codes[a] & codes[b] and group[a] is not group[b]:
+        if codes[a] & codes[b] and group[a] is not group[b] and alike(a, b):
             group[a] |= group[b]
             for c in group[b]:
                 group[c] = group[a]
@@ -46,7 +65,7 @@ def found_groups(m: Model) -> set[frozenset]:
 def test_matching_equals_brute_force(spark):
     m = Model.read(spark, data_dir("sf0.001"))
     full = m.replace(athletes=m.athletes.where(~F.col("name").rlike(r"^\W*\w\b")))
-    assert found_groups(full) == same_words_groups(full)
+    assert found_groups(full) == alike_groups(full)
 
 
 def test_matching_on_invented_athletes(spark):
@@ -61,13 +80,38 @@ def test_matching_on_invented_athletes(spark):
         "noc": [(1, "ALP", "Alpha")], "athletes": names,
         "games": [(1, "Summer", "London", 2012), (2, "Summer", "Rio de Janeiro", 2016)],
         "sports": [], "sport_events": [], "athlete_event_medal": [],
-        "athlete_game": [(i, 1 + (i in (2, 6)), 20, None, None, 1) for i, _, _ in names],
+        "athlete_game": [(i, 1 + (i in (2, 6)), 24 if i in (2, 6) else 20, None, None, 1) for i, _, _ in names],
     }
     m = Model({t: spark.createDataFrame(rows, MODEL_SCHEMAS[t]) for t, rows in tables.items()})
     found = {r.athlete_id: (r.match_id, r.shared_games, r.group_size) for r in matching.duplicate_athlete_matching(m).collect()}
     assert found == {1: (1, 1, 3), 2: (1, 0, 3), 3: (1, 1, 3), 4: (4, 1, 2), 5: (4, 1, 2), 6: (6, 0, 2), 7: (6, 0, 2)}
 
 
+def test_duplicates_merge_unless_they_clash(spark, scratch):
+    """Invented athletes: 1 to 4 are one person with a middle name, a wrong letter and another order, 5 was
+    born later, and 6 and 7 met at one games."""
+    names = [
+        (1, "Maria Lindqvist"), (2, "Maria Eva Lindqvist"), (3, "Maria Lindkvist"), (4, "LINDQVIST, María"), (5, "Maria Lindqvist"),
+        (6, "Lea Sommerfeld"), (7, "Lea Sommerfeld"), (8, "Lea Som"),
+    ]
+    entries = [(1, 1, 20), (2, 2, 24), (3, 3, 29), (4, 4, 32), (5, 2, 18), (6, 1, 20), (7, 1, 20), (7, 2, 24), (8, 1, 20)]
+    tables = {
+        "noc": [(1, "ALP", "Alpha")], "athletes": [(i, name, "F") for i, name in names], "sports": [], "sport_events": [],
+        "games": [(i, "Summer", "London", 2008 + 4 * i) for i in range(1, 5)],
+        "athlete_game": [(i, g, age, None, None, 1) for i, g, age in entries],
+        "athlete_event_medal": [(i, 10 * g, "Gold") for i, g, _ in entries if i < 6],
+    }
+    m = Model({t: spark.createDataFrame(rows, MODEL_SCHEMAS[t]) for t, rows in tables.items()})
+    folder = f"{scratch}/people"
+    found = {tuple(r) for r in matching.merge_duplicate_athletes(spark, m, folder).collect()}
+    assert found == {
+        (1, 1, 4, False), (2, 1, 4, False), (3, 1, 4, False), (4, 1, 4, False), (5, 5, 1, False),
+        (6, 6, 1, True), (7, 7, 1, True), (8, 8, 1, False),
+    }
+    assert {r.athlete_id for r in read_table(spark, folder, "athletes").collect()} == {1, 5, 6, 7, 8}
+    assert {tuple(r)[:2] for r in read_table(spark, folder, "athlete_event_medal").collect()} == {(1, 10), (1, 20), (1, 30), (1, 40), (5, 20)}
+
+
 def test_medal_chance_learns_from_committee_and_sport(spark):
     """Invented results: one committee wins 60 % in one sport, everyone else 10 %."""
     draw = random.Random(3)
