@@ -1,13 +1,13 @@
-"""Document fingerprints: a Merkle tree over pieces, paragraphs and sections.
+"""Document fingerprints: a Merkle tree over paragraphs and sections.
 
 - A paragraph is a line; its digest covers its bytes.
 - A section is ``SECTION`` paragraphs; its digest covers theirs.
 - The root covers the section digests, so equal roots mean equal texts.
-- Below the paragraphs, runs of ``PIECE_WORDS`` words have short codes. They tell how much
-  two texts share when a paragraph has changed, also where a text is one long paragraph.
-- A short text has few such runs, and an edit may touch them all. So texts of up to
-  ``MOST_PIECES`` runs also have a code per word, and those of up to as many words one per pair
-  of neighbouring characters.
+
+Every node also keeps marks: the ``MARKS`` smallest codes of all runs of characters in its text. The marks of
+a node are the smallest ones of its children, up to the root. How many marks two roots share tells
+how much of the texts is alike. A run is ``RUN`` pieces of up to ``PIECE`` letters, or fewer at the start of a
+paragraph, so there is one per piece and a text of any length is measured in the same way.
 
 Comparing two trees from the root down finds the paragraphs that differ. Everything is
 built from Spark's own functions, so it runs inside the query plan.
@@ -21,75 +21,78 @@ from pyspark.sql import functions as F
 from podium.operators.keys import assign_ids
 
 SECTION = 16
-PIECE_WORDS = 8
-# Words with the blanks after them; a piece ends with its line.
-PIECE = rf"(?:\S++[^\S\n]*+){{1,{PIECE_WORDS}}}+"
-# Two texts are compared by shorter pieces if one of them has fewer pieces than this.
-FEW_PIECES = 5
-MOST_PIECES = 4 * FEW_PIECES
-WORD = r"\S++"
-# Overlapping pairs: the match itself is empty.
-PAIR = r"(?s)(?=(..))"
-CODE_MASK = (1 << 30) - 1
-
-
-def _codes(text: Column, pattern: str, group: int = 0) -> Column:
-    return F.transform(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
-        lambda p: F.xxhash64(p).bitwiseAND(F.lit(CODE_MASK)).cast("int"),
-    )
+RUN = 5
+MARKS = 128
+# Up to three letters with the blanks after them, or blanks alone.
+PIECE = r"\S{1,3}+\s*+|\s++"
+CODE_MASK = (1 << 31) - 1
+
+
+def _smallest(codes: Column) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(codes)), 1, MARKS)
 
 
-def merkle_tree(text: Column) -> Column:
-    """Struct of root, section and paragraph digests and piece codes. Null counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    paragraphs = F.transform(F.split(text, "\n"), lambda p: F.md5(p.cast("binary")))
-    return F.struct(paragraphs.alias("paragraphs"), _codes(text, PIECE).alias("pieces"))
+def _marks(paragraph: Column) -> Column:
+    """The smallest codes of the runs that end at each piece of a paragraph."""
+    pieces = F.transform(F.regexp_extract_all(paragraph, F.lit(PIECE), F.lit(0)), lambda piece: F.xxhash64(piece))
+
+    def run(codes: Column) -> Column:
+        return F.transform(
+            codes,
+            lambda code, i: F.xxhash64(code, *[F.get(codes, i - back) for back in range(1, RUN)])
+            .bitwiseAND(F.lit(CODE_MASK)).cast("int"),
+        )
+
+    return _smallest(F.flatten(F.transform(F.array(pieces), run)))
 
 
 def with_tree(df: DataFrame, text_col: str, name: str) -> DataFrame:
-    """Adds the tree of ``text_col`` as ``name``: root, sections, paragraphs, pieces."""
-    leaves = df.withColumn(name, merkle_tree(F.col(text_col)))
-    paragraphs = F.col(f"{name}.paragraphs")
-    firsts = F.sequence(F.lit(1), F.size(paragraphs), F.lit(SECTION))
-    sections = F.transform(firsts, lambda i: F.md5(F.array_join(F.slice(paragraphs, i, F.lit(SECTION)), "").cast("binary")))
-    short = F.size(f"{name}.pieces") <= MOST_PIECES
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    joined = leaves.withColumn(
-        name,
-        F.col(name).withField("sections", sections)
-        .withField("words", F.when(short, _codes(text, WORD)))
-        .withField("pairs", F.when(short & (F.size(_codes(text, WORD)) <= MOST_PIECES), _codes(text, PAIR, 1))),
+    """Adds the tree of ``text_col`` as ``name``: root, sections, paragraphs (digests) and the root's marks. A
+    null text counts as empty."""
+    leaves = F.transform(
+        F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"),
+        lambda p: F.struct(F.md5(p.cast("binary")).alias("digest"), _marks(p).alias("marks")),
     )
-    return joined.withColumn(name, F.col(name).withField("root", F.md5(F.array_join(f"{name}.sections", "").cast("binary"))))
 
+    def above(nodes: Column) -> Column:
+        return F.struct(
+            F.md5(F.array_join(nodes["digest"], "").cast("binary")).alias("digest"),
+            _smallest(F.flatten(nodes["marks"])).alias("marks"),
+        )
 
-def fingerprint(tree: str) -> Column:
-    """A tree as text: the root, then the piece codes."""
-    return F.concat_ws("-", F.col(f"{tree}.root"), F.transform(f"{tree}.pieces", lambda c: F.lower(F.hex(c))))
+    def sections(nodes: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(nodes), F.lit(SECTION))
+        return F.transform(firsts, lambda i: above(F.slice(nodes, i, F.lit(SECTION))))
 
+    # Each level is bound to a variable, so that it is computed once.
+    def tree(paragraphs: Column, nodes: Column) -> Column:
+        root = F.transform(F.array(nodes), above)[0]
+        return F.struct(
+            root["digest"].alias("root"), root["marks"].alias("marks"), nodes["digest"].alias("sections"),
+            paragraphs["digest"].alias("paragraphs"),
+        )
 
-def likeness(a: str, b: str) -> Column:
-    """Share of common codes of two trees: 1 for equal roots, 0 for nothing in common.
+    built = F.transform(F.array(leaves), lambda p: F.transform(F.array(sections(p)), lambda nodes: tree(p, nodes))[0])
+    return df.withColumn(name, built[0])
 
-    Compares pieces; if a text has few of them, words; if few of those, pairs of characters.
-    Both texts use the same kind, so a shorter kind needs both trees to have it.
-    """
 
-    def common(level: str) -> Column:
-        left, right = F.array_distinct(f"{a}.{level}"), F.array_distinct(f"{b}.{level}")
-        return 2.0 * F.size(F.array_intersect(left, right)) / F.greatest(F.size(left) + F.size(right), F.lit(1))
+def fingerprint(tree: str) -> Column:
+    """A tree's root as text: its digest, then its marks in hexadecimal digits, all joined by ``-``."""
+    return F.concat_ws("-", F.col(f"{tree}.root"), F.transform(f"{tree}.marks", lambda mark: F.lower(F.hex(mark))))
 
-    def shorter(level: str, following: str) -> Column:
-        few = F.least(F.size(f"{a}.{level}"), F.size(f"{b}.{level}")) < FEW_PIECES
-        return few & F.col(f"{a}.{following}").isNotNull() & F.col(f"{b}.{following}").isNotNull()
 
-    return (
-        F.when(F.col(f"{a}.root") == F.col(f"{b}.root"), F.lit(1.0))
-        .when(~shorter("pieces", "words"), common("pieces"))
-        .when(~shorter("words", "pairs"), common("words"))
-        .otherwise(common("pairs"))
-    )
+def likeness(a: str, b: str) -> Column:
+    """How much of two texts is alike, by their roots alone: 1 for equal texts, 0 for nothing in common.
+
+    Of the smallest marks of both together, the share that both have estimates the share of common
+    runs; it is exact where both have fewer than ``MARKS``. Returned is the part that the common runs
+    make up of an average one of the two texts.
+    """
+    left, right = F.col(f"{a}.marks"), F.col(f"{b}.marks")
+    together = _smallest(F.concat(left, right))
+    common = F.size(F.array_intersect(together, F.array_intersect(left, right)))
+    alike = 2.0 * common / F.greatest(F.size(together) + common, F.lit(1))
+    return F.when(F.col(f"{a}.root") == F.col(f"{b}.root"), F.lit(1.0)).otherwise(alike)
 
 
 def changed_paragraphs(a: str, b: str) -> Column:

@@ -56,11 +56,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, how many of its words a weighted mix of all sources takes."""
+    """Per document, how many of its words a weighted mix of all sources takes, and in which slot it first comes."""
     documents, pieces = mixing.mix_sources(_table(spark, folder, "documents"))
-    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.min("order").alias("first_slot"))
     return documents.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source",
+        "first_slot",
     )
 
 

@@ -13,9 +13,11 @@ one document don't count as different, so that lines of a copied document are no
 boilerplate, and whole copies are left to document deduplication. Equal texts count once.
 Edited copies are known by what a text holds besides the line in question:
 
-- A line whose first and last words no other text has is the text's own. All lines of one
-  template have one of the two in common, so a recurring line is never an own line.
-- A text differs from all others if its own lines make up a quarter of the rest.
+- A line is the text's own if no other text has its first words, its last ones or its mark, four
+  words from within that an edit elsewhere in the line leaves alone. All lines of one template have
+  their first or last words in common, so a recurring line is never an own line.
+- A text with an own line of some length differs from all others, however little that is beside the
+  lines it shares: pages are often boilerplate for the most part.
 - The remaining texts are copies of each other if the longest line of the rest starts alike.
 
 At least a quarter of the texts that hold a template must be different documents. A text
@@ -55,11 +57,15 @@ def masked_words(line: str) -> list[str]:
 
 
 def edges(words: list[str]) -> list[str]:
-    """The first and the last words of a line. The last ones stay within the second half of
-    what varies, so lines of one template share one of the two."""
+    """The first and the last words of a line, and its mark. The last ones stay within the second half of
+    what varies, so lines of one template share one of the two. The mark is the last four words in a row by
+    alphabet: wherever a line was edited, most likely the same ones. Lines of few words are nobody's own."""
+    if len(words) < EDGE_WORDS:
+        return ["short"] * 3
     rest = len(words) - LEADING_WORDS
     last = min(EDGE_WORDS, (rest + 1) // 2) if rest >= MIN_REST else EDGE_WORDS
-    return [f"first {' '.join(words[:EDGE_WORDS])}", f"last {' '.join(words[-last:])}"]
+    mark = max(zip(words, words[1:], words[2:], words[3:], strict=False))
+    return [f"first {' '.join(words[:EDGE_WORDS])}", f"last {' '.join(words[-last:])}", f"mark {' '.join(mark)}"]
 
 
 def templates(line: str) -> list[str]:
@@ -119,7 +125,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [
                 pa.array(docs, pa.int64()), pa.array(lines, pa.int64()), pa.array(sizes, pa.int64()),
                 pa.array(rests, pa.int64()), pa.array(bodies, pa.int64()),
-                list_array(np.array(ends, np.int64), np.full(len(docs), 2), pa.int64()),
+                list_array(np.array(ends, np.int64), np.full(len(docs), 3), pa.int64()),
                 *[list_array(np.array(keys, np.int64), np.array(counts, np.int64), pa.int64()) for keys, counts in (new, again)],
             ],
             names=["doc", "line", "size", "rest", "body", "edges", "templates", "again"],
@@ -149,9 +155,9 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, text_col: str = "text")
     )
     own = F.col("size") + F.col("rest") - F.coalesce("shared", F.lit(0))
     bodies = lookup_join(parsed, _shared_sizes(parsed), ["doc"], "left").withColumn(
-        "body", F.when((own > 0) & (4 * own >= F.col("rest")), F.col("doc")).otherwise(F.col("body"))
+        "body", F.when(own > 0, F.col("doc")).otherwise(F.col("body"))
     )
-    recurring = (
+    recurring = materialize(  # its size is known then, and a join with a frequent template is split
         bodies.select("body", F.explode("templates").alias("template"))
         .groupBy("template", "body").agg(F.count(F.lit(1)).alias("texts"))
         .groupBy("template").agg(F.count(F.lit(1)).alias("documents"), F.sum("texts").alias("texts"))

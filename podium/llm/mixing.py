@@ -188,18 +188,26 @@ def words_from(text: Column, begin: Column, words: Column) -> Column:
 
 
 def mixed_documents(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 7
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 7,
+    position_col: str | None = None,
 ) -> DataFrame:
     """The mix as documents, with the columns of ``docs``: a row for every time that a
-    document is read. Only the last document of a source's target is cut short."""
+    document is read. Only the last document of a source's target is cut short.
+
+    Rows are sorted as the schedule has them, so files written from here hold every source at its weight
+    from the first to the last. ``position_col`` adds the slot in which a row begins. Rows of ``docs``
+    with the same id and text count as copies of one of them, whatever their other columns hold.
+    """
     documents, pieces = mix_sources(docs, seed=seed, id_col=id_col, text_col=text_col, source_col=source_col)
-    read = pieces.groupBy("row", "reading").agg(F.min("begin").alias("begin"), F.sum("words").alias("words"))
-    wanted = read.join(documents.select("row", "size", "shuffle"), "row").select("shuffle", "size", "begin", "words")
+    read = pieces.groupBy("row", "reading").agg(
+        F.min("begin").alias("begin"), F.sum("words").alias("words"), F.min("order").alias("order")
+    )
+    wanted = read.join(documents.select("row", "size", "shuffle"), "row").select("shuffle", "size", "begin", "words", "order")
     whole = docs.select(
         _shuffle(docs, seed, id_col, text_col).alias("shuffle"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")
     ).dropDuplicates(["shuffle"])
     text = F.col("doc")[text_col]
     cut = F.when(F.col("words") == F.col("size"), text).otherwise(words_from(text, F.col("begin"), F.col("words")))
-    return whole.join(wanted, "shuffle").select(
-        *[cut.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns]
-    )
+    columns = [cut.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns]
+    position = [F.col("order").alias(position_col)] if position_col else []
+    return whole.join(wanted, "shuffle").orderBy("order", "shuffle").select(*columns, *position)

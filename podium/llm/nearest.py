@@ -127,8 +127,8 @@ def nearest_neighbours(
 
     Both tables hold (``id_col``, ``vector_col``); a query never finds its own id. Ties go to
     the smaller id. A repeated row of ``vectors`` is found as often as it occurs; rows that repeat
-    an id of ``queries`` are one query, with the smallest of their vectors. A query finds fewer only where there are fewer candidates in the lists it
-    reads. Vectors that are null, zero, of another length than most, or that hold null or
+    an id of ``queries`` are one query, with the smallest of their vectors. Every query reads enough lists
+    to find ``k`` others, whichever they are, or all if there are fewer. Vectors that are null, zero, of another length than most, or that hold null or
     non-finite values take no part, nor do rows without id. The number of lists grows with
     the square root of the number of vectors.
     """
@@ -169,6 +169,10 @@ def nearest_neighbours(
     bundles = math.ceil(common.n / LIST_BLOCK)
     held = found.mapInArrow(deal(False), dealt)
     held = materialize(held.withColumn("bundle", F.col("lists")[0] % bundles))
+    filled = sorted(r["count"] for r in held.groupBy(F.col("lists")[0]).count().collect())
+    copies = found.groupBy("id").count().agg(F.max("count")).first()[0]
+    smallest = np.cumsum([0] * (n_lists - len(filled)) + filled)
+    probes = min(n_lists, max(probes, int(np.searchsorted(smallest, k + copies)) + 1))
     asked = usable(queries).where(F.size("vector") == width).groupBy("id").agg(F.min("vector").alias("vector"))
     asked = asked.mapInArrow(deal(True), dealt)
     reads = F.array_distinct(F.transform("lists", lambda i: i % bundles))

@@ -123,6 +123,16 @@ def test_long_shared_lines_go_from_unrelated_documents(spark):
     assert rows == dict(enumerate(bodies + texts[30:]))
 
 
+@pytest.mark.parametrize("own_words", [8, 10, 40, 200])
+def test_pages_of_mostly_boilerplate_lose_it(spark, own_words):
+    """Made-up pages share six long lines and have one line of their own, however short."""
+    draw = random.Random(own_words)
+    shared, own = [prose(draw, 40) for _ in range(6)], [prose(draw, own_words) for _ in range(50)]
+    texts = ["\n".join([*shared[:3], line, *shared[3:]]) for line in own]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(docs).collect()} == dict(enumerate(own))
+
+
 def test_footers_that_fill_a_document_go(spark):
     """Each made-up document holds twenty lines of one template."""
     draw = random.Random(9)

@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 from tests.conftest import data_dir
 
+from pyspark.sql import functions as F
+
 from podium.llm import jobs, mixing, quality, url_filter
 
 URLS = [
@@ -105,6 +107,24 @@ def test_mixed_documents_repeat_and_cut(spark, odd, none):
     assert mixing.mixed_documents(none).count() == 0
 
 
+def test_every_stretch_of_the_mix_holds_the_sources_at_their_weights(spark, monkeypatch):
+    """Three invented sources of equal size: words per source in any tenth of the mix, by position."""
+    docs = spark.range(6_000).selectExpr("id AS doc_id", "repeat('word ', 200) AS text", "element_at(array('a', 'b', 'c'), int(id % 3) + 1) AS source")
+
+    def worst_share() -> float:
+        rows = mixing.mixed_documents(docs.withColumn("text", F.concat("text", F.col("doc_id").cast("string"))), position_col="at").collect()
+        assert [r["at"] for r in rows] == sorted(r["at"] for r in rows)
+        size = len(rows) // 10
+        weights = {s: sum(r.source == s for r in rows) / len(rows) for s in "abc"}
+        stretches = [rows[i * size : (i + 1) * size] for i in range(10)]
+        return max(abs(sum(r.source == s for r in part) / size - weight) for part in stretches for s, weight in weights.items())
+
+    assert worst_share() < 0.06
+    monkeypatch.setattr(mixing, "GOLDEN", 0.001)
+    monkeypatch.setattr(mixing, "GOLDEN_BUCKET", mixing.SLOT_BUCKET * 0.001 % 1)
+    assert worst_share() > 0.2
+
+
 def test_mix_is_the_same_on_reruns(odd):
     runs = [
         sorted(map(str, mixing.mixed_documents(odd.repartition(n)).collect())) for n in (2, 5)

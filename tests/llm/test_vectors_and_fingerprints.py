@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
+import pytest
 from tests.conftest import data_dir
 from tests.llm.conftest import ODD_ROWS
 
@@ -47,6 +49,17 @@ def test_unusable_vectors_take_no_part_and_ties_go_by_id(spark):
     assert nearest.nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+def test_few_vectors_in_uneven_lists_are_all_in_reach(spark):
+    """Sixty invented vectors, half of them in one tight cluster: every query finds twenty others."""
+    for seed in range(6):
+        draw = np.random.default_rng(seed)
+        vectors = draw.standard_normal((60, 8))
+        vectors[:30] = vectors[0] + 0.01 * vectors[:30]
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = nearest.nearest_neighbours(table, table, probed_share=0.2).groupBy("query_id").count().collect()
+        assert [r["count"] for r in found] == [20] * 60
+
+
 def expected_edits(rows: list[tuple[int | None, str | None]]) -> dict[int | None, str]:
     ordered = sorted({(i is not None, i or 0, t or "") for i, t in rows})
     out = {}
@@ -78,15 +91,39 @@ def test_edited_documents_stay_alike(spark):
     assert longer.near_edited.mean() > 0.6 and (longer.near_edited >= longer.near_next).mean() > 0.95
 
 
-def test_short_texts_stay_alike_after_an_edit(spark):
+def smallest_marks(codes: set[int]) -> set[int]:
+    return set(sorted(codes)[: fingerprints.MARKS])
+
+
+def test_likeness_follows_from_the_two_fingerprints(spark):
+    """Invented texts from one word to many paragraphs; short ones are compared run by run."""
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcdef", k=draw.randint(1, 9))) for _ in range(3_000)]
     pairs = [
         ("one two three four five six seven eight", "one two three four five six other words"),
-        ("Hello.", "HelloA"),
-        ("one two three four five six", "nothing of this is in there"),
+        ("Hello.", "HelloA"), ("one two three four five six", "nothing of this is in there"), ("", ""), ("", "a"), (" ", "  "),
+        (" ".join(words[:900]), " ".join(words[:600] + words[1_000:1_300])),
+        ("\n".join(words[:2_000]), "\n".join(words[500:2_500])),
     ]
     df = spark.createDataFrame(pairs, "a string, b string")
     trees = fingerprints.with_tree(fingerprints.with_tree(df, "a", "ta"), "b", "tb")
-    assert [r[0] for r in trees.select(fingerprints.likeness("ta", "tb")).collect()] == [0.75, 0.8, 0.0]
+    found = trees.select(fingerprints.fingerprint("ta"), fingerprints.fingerprint("tb"), fingerprints.likeness("ta", "tb")).collect()
+    for one, two, near in found:
+        (root, *left), (other, *right) = one.split("-"), two.split("-")
+        left, right = ({int(mark, 16) for mark in marks} for marks in (left, right))
+        together = smallest_marks(left | right)
+        common = len(together & left & right)
+        assert near == pytest.approx(1.0 if root == other else 2 * common / max(len(together) + common, 1))
+    assert [round(r[2], 2) for r in found[:6]] == [0.69, 0.5, 0.0, 1.0, 0.0, 0.0]
+    assert found[6][2] == pytest.approx(2 / 3, abs=0.12) and found[7][2] == pytest.approx(3 / 4, abs=0.12)
+
+
+def test_marks_are_the_smallest_of_all_paragraphs(spark):
+    """The root of many paragraphs has the marks that all of their runs have together."""
+    lines = [f"line {i} has {i * i} in it" for i in range(60)]
+    rows = spark.createDataFrame([("\n".join(lines),), *((line,) for line in lines)], "text string")
+    marks = [set(r[0]) for r in fingerprints.with_tree(rows, "text", "tree").select("tree.marks").collect()]
+    assert marks[0] == smallest_marks(set().union(*marks[1:])) and len(marks[0]) == fingerprints.MARKS
 
 
 def test_changed_paragraphs_are_located(spark):
