@@ -9,6 +9,9 @@ the edges, the edge count never grows, and the rounds needed grow with the logar
 the component size. At the fixed point every component is a star around its smallest
 member. Each round's edges are checkpointed, so lineage stays one round deep and a lost
 executor costs at most one round.
+
+A group or a smallest member may be linked to a large share of all members. The minimums are staged before
+they are joined: adaptive execution splits a skewed key only if no aggregate of the same plan feeds the join.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
     )
-    smallest = both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
+    smallest = materialize(both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m")))
     return (
         both.join(smallest, "u")
         .where(F.col("v") > F.col("u"))
@@ -69,7 +72,7 @@ def connected_components(members: DataFrame, member: str, group: Sequence[str])
     another one; a member left out is a component of its own.
     """
     links = materialize(members.select(member, *group).distinct())
-    firsts = links.groupBy(*group).agg(F.min(member).alias("first"))
+    firsts = materialize(links.groupBy(*group).agg(F.min(member).alias("first")))
     edges = links.join(firsts, list(group)).select(F.col(member).alias("src"), F.col("first").alias("dst"))
     stars = linked_components(edges)
     return (

@@ -60,6 +60,19 @@ def key_violations(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     return counted.where((F.col("n") >= 2) | any_null(key_cols))
 
 
+def wide_key_violations(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    """``key_violations`` for keys of long texts, in two passes over ``df``.
+
+    The first one shuffles only a 64-bit hash of each key. Full keys are compared in the second, for
+    rows whose hash repeats or that lack a part of the key; these are few in a sound table.
+    """
+    code = F.xxhash64(*key_cols)
+    repeated = materialize(df.select(code.alias("code")).groupBy("code").count().where("count > 1").select("code"))
+    complete = df.where(~any_null(key_cols)).select(*key_cols, code.alias("_code"))
+    suspects = complete.join(repeated, complete["_code"] == repeated["code"], "left_semi").select(*key_cols)
+    return key_violations(suspects.unionByName(df.where(any_null(key_cols)).select(*key_cols)), key_cols)
+
+
 def count_key_violations(df: DataFrame, key_cols: Sequence[str]) -> Column:
     """Aggregate over ``key_violations`` rows: distinct values held by two or more rows,
     plus every row with a NULL key part."""
