@@ -6,7 +6,8 @@ dimensions is enough to see it: all vectors are turned by one random rotation, w
 a distance evenly over the dimensions, and the scan goes through the rotated dimensions in
 blocks of columns. After each block, a hypothesis test compares the distance so far, scaled
 to all dimensions, with the distance of the k-th best candidate; candidates that are
-farther beyond doubt are abandoned. Scores of the rest are exact, in double precision.
+farther beyond doubt are abandoned. A block is a matrix product of all queries that read a list with its
+vectors. Scores of the rest are exact, in double precision.
 
 For inner products, vectors get one more dimension that makes their lengths equal, so the
 largest product is the smallest distance.
@@ -35,7 +36,7 @@ COLUMNS = 16
 CERTAINTY = 2.1
 LIST_BLOCK = 4096
 QUERY_BLOCK = 1024
-SCAN_ROWS = 512
+ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -77,42 +78,64 @@ def fit_lists(vectors: DataFrame, width: int, longest: float, n_lists: int) -> V
     return VectorLists(rotation, centres, longest)
 
 
-def scan_block(
+def scan_list(
+    lists: VectorLists, turned: np.ndarray, asked: np.ndarray, limits: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Places (query, vector) of the pairs of one list that may be among a query's best ``k``.
+
+    ``limits`` has the largest distance of interest per query, and is lowered to that of the k-th best found here.
+    """
+    width, queries, rows = turned.shape[1], np.arange(len(asked)), np.arange(len(turned))
+    far, near = np.zeros((len(queries), len(rows))), np.ones((len(queries), len(rows)), bool)
+    for column in range(0, width, COLUMNS):
+        seen = min(column + COLUMNS, width)
+        one, two = asked[queries, column:seen], turned[rows, column:seen]
+        far += (one**2).sum(1)[:, None] + (two**2).sum(1) - 2 * one @ two.T
+        doubt = 1 + CERTAINTY / math.sqrt(seen) if seen < width else 1.0
+        near &= far * (width / seen) <= (doubt**2 * limits[queries])[:, None]
+        open_queries, open_rows = near.any(1), near.any(0)
+        if open_queries.sum() * open_rows.sum() < near.size / 2:  # abandoned ones leave the matrix
+            queries, rows = queries[open_queries], rows[open_rows]
+            far, near = (m[np.ix_(open_queries, open_rows)] for m in (far, near))
+    far[~near] = np.inf
+    if len(rows) >= k:
+        best = np.partition(far, k - 1, axis=1)[:, k - 1]
+        limits[queries] = np.minimum(limits[queries], best + ROUNDING * (1 + np.abs(best) + lists.longest))
+    query, row = np.nonzero(far <= np.minimum(limits[queries], np.finfo(float).max)[:, None])
+    return queries[query], rows[row]
+
+
+def scan_lists(
     lists: VectorLists,
     query_ids: np.ndarray,
     queries: np.ndarray,
-    probed: list[np.ndarray],
+    probed: np.ndarray,
     ids: np.ndarray,
     vectors: np.ndarray,
     held: np.ndarray,
     k: int,
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(query id, ids, scores) of each query's best ``k`` in its ``probed`` lists, itself left
-    out. ``held`` has the list of each vector, ascending."""
+    copies: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query ids, ids, scores) of each query's best ``k`` in its ``probed`` lists (a row each), itself left
+    out, which may be among ``ids`` up to ``copies`` times. ``held`` has the list of each vector, ascending."""
     turned, asked = lists.rotated(vectors), lists.rotated(queries, query=True)
-    width = turned.shape[1]
-    for query_id, query, target, own in zip(query_ids, queries, asked, probed, strict=True):
+    limits, found = np.full(len(queries), np.inf), []
+    for own in np.unique(held):
         first, last = np.searchsorted(held, own), np.searchsorted(held, own, "right")
-        places = np.concatenate([np.arange(a, b) for a, b in zip(first, last, strict=True)])
-        places = places[ids[places] != query_id]
-        best, scores, limit = ids[:0], np.zeros(0), np.inf
-        for start in range(0, len(places), SCAN_ROWS):
-            left = places[start : start + SCAN_ROWS]
-            sofar = np.zeros(len(left))
-            if limit < np.inf:
-                for column in range(0, width, COLUMNS):
-                    seen = min(column + COLUMNS, width)
-                    sofar += ((turned[left, column:seen] - target[column:seen]) ** 2).sum(1)
-                    doubt = 1 + CERTAINTY / math.sqrt(seen) if seen < width else 1 + 1e-9
-                    near = sofar * (width / seen) <= doubt**2 * limit + 1e-12
-                    left, sofar = left[near], sofar[near]
-            best = np.concatenate([best, ids[left]])
-            scores = np.concatenate([scores, (vectors[left] * query).sum(1)])
-            order = np.lexsort((best, -scores))[:k]
-            best, scores = best[order], scores[order]
-            if len(best) == k:
-                limit = max(query @ query + lists.longest - 2 * scores[-1], 0.0)
-        yield query_id, best, scores
+        asking = np.flatnonzero((probed == own).any(1))
+        if len(asking):
+            lowered = limits[asking]
+            query, row = scan_list(lists, turned[first:last], asked[asking], lowered, k + copies)
+            limits[asking] = lowered
+            found.append((asking[query], first + row))
+    query, row = (np.concatenate([f[i] for f in found] or [np.zeros(0, int)]) for i in (0, 1))
+    others = ids[row] != query_ids[query]
+    query, row = query[others], row[others]
+    scores = (vectors[row] * queries[query]).sum(1)
+    order = np.lexsort((ids[row], -scores, query))
+    query, row, scores = query[order], row[order], scores[order]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query_ids[query[best]], ids[row[best]], scores[best]
 
 
 def nearest_neighbours(
@@ -170,7 +193,7 @@ def nearest_neighbours(
     held = found.mapInArrow(deal(False), dealt)
     held = materialize(held.withColumn("bundle", F.col("lists")[0] % bundles))
     filled = sorted(r["count"] for r in held.groupBy(F.col("lists")[0]).count().collect())
-    copies = found.groupBy("id").count().agg(F.max("count")).first()[0]
+    copies = found.groupBy("id").count().agg(F.max("count")).first()[0]  # of a query itself, which don't count
     smallest = np.cumsum([0] * (n_lists - len(filled)) + filled)
     probes = min(n_lists, max(probes, int(np.searchsorted(smallest, k + copies)) + 1))
     asked = usable(queries).where(F.size("vector") == width).groupBy("id").agg(F.min("vector").alias("vector"))
@@ -195,14 +218,9 @@ def nearest_neighbours(
         ids = np.asarray(candidates.column("id"))[order]
         rows = _matrix(candidates.column("vector").combine_chunks(), width)[order]
         targets = _matrix(wanted.column("vector").combine_chunks(), width)
-        near = list(np.asarray(wanted.column("lists").combine_chunks().flatten()).reshape(len(targets), -1))
-        hits = list(scan_block(lists, np.asarray(wanted.column("id")), targets, near, ids, rows, own[order], k))
-        return pa.table(
-            {
-                "query_id": np.repeat([q for q, _, _ in hits], [len(b) for _, b, _ in hits]),
-                id_col: np.concatenate([b for _, b, _ in hits]), "score": np.concatenate([s for _, _, s in hits]),
-            }
-        )
+        near = np.asarray(wanted.column("lists").combine_chunks().flatten()).reshape(len(targets), -1)
+        hits = scan_lists(lists, np.asarray(wanted.column("id")), targets, near, ids, rows, own[order], k, copies)
+        return pa.table(dict(zip(["query_id", id_col, "score"], hits, strict=True)))
 
     key = ["bundle", "part", "turn"]
     hits = (
