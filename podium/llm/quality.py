@@ -11,7 +11,10 @@ a wanted grade.
 
 Features of a text are its distinct lower-cased words, each worth 1, and the share of its
 words that have a certain shape (capitals, symbol endings, bare symbols, repeats of the
-word before), which tells running text from shouting, tables and filler.
+word before), which tells running text from shouting, tables and filler. Only words whose
+texts are graded clearly unlike the rest get a weight: a long text has hundreds of other
+words, and their chance weights together would outweigh the few that matter, such as insults
+in well-written text.
 
 The model is fitted on at most ``max_rows`` rated documents, chosen by a hash of their id,
 and is the size of its hashed weight table whatever the corpus. Scoring reads every
@@ -85,11 +88,14 @@ def fit_ordinal(
     grades: np.ndarray,
     l2: float = 1.0,
     min_texts: int = 5,
+    min_gap: float = 4.0,
     steps: int = 150,
 ) -> QualityModel:
     """Fit shared weights and ordered thresholds by full-batch Adam on the log likelihood.
 
-    Words in fewer than ``min_texts`` texts get no weight. Grades are the distinct values
+    A word gets a weight if ``min_texts`` texts or more hold it and, at one threshold or
+    more, the share of them graded above it lies ``min_gap`` standard errors or more from the
+    share of all texts. Grades are the distinct values
     present; one grade only gives a model that always answers it.
     """
     levels, y = np.unique(grades, return_inverse=True)
@@ -98,15 +104,20 @@ def fit_ordinal(
         return QualityModel(weights, np.zeros(0), tuple(map(int, levels)))
     sizes = np.array([len(r) for r in rows])
     flat = np.concatenate(rows)
+    n, cuts = len(rows), len(levels) - 1
+    above = (y[:, None] > np.arange(cuts)[None, :]).astype(np.float64)
     texts_with = np.bincount(flat, minlength=SLOTS)
-    used = np.flatnonzero(texts_with >= min_texts)
+    telling = np.zeros(SLOTS, bool)
+    for graded_above in above.T:
+        rate = graded_above.mean()
+        gap = np.abs(np.bincount(flat, np.repeat(graded_above, sizes), SLOTS) - rate * texts_with)
+        telling |= gap >= min_gap * np.sqrt(rate * (1 - rate) * texts_with)
+    used = np.flatnonzero((texts_with >= min_texts) & telling)
     column = np.full(SLOTS, -1, np.int32)
     column[used] = np.arange(len(used))
     row = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
     keep = column[flat] >= 0
     row, col = row[keep], column[flat[keep]]
-    n, cuts = len(rows), len(levels) - 1
-    above = (y[:, None] > np.arange(cuts)[None, :]).astype(np.float64)
     share = np.clip(above.mean(0), 1e-3, 1 - 1e-3)
     params = np.concatenate([np.zeros(len(used) + len(SHAPES)), -np.log(share / (1 - share))])
     first, second = np.zeros_like(params), np.zeros_like(params)

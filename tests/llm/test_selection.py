@@ -140,9 +140,31 @@ def test_quality_model_on_held_out_documents(spark):
     assert (np.diff(model.thresholds) >= 0).all()
     held = quality.score_quality(docs, model).join(ratings.where("doc_id % 4 = 0"), "doc_id").toPandas()
     kept = (held.top_chance >= jobs.GOOD_CHANCE).groupby(held.grade).mean()
-    assert kept[2] > 0.97 and kept[1] < 0.1 and kept[0] < 0.6
+    assert kept[2] > 0.98 and kept[1] < 0.05 and kept[0] < 0.08
     means = held.groupby("grade").expected_grade.mean()
-    assert means[2] > means[1] and means[2] > means[0]
+    assert means[2] > means[1] > means[0]
+
+
+def test_fit_reaches_the_highest_likelihood():
+    """Against plain uphill steps on the penalised likelihood, with slopes by differences."""
+    draw = np.random.default_rng(3)
+    has = draw.random((400, 3)) < 0.5
+    score = has @ [2.0, -1.5, 0.5] + draw.logistic(size=400)
+    grades = (score > -0.5).astype(int) + (score > 1)
+    slots = np.array([10, 20, 30])
+
+    def likelihood(p: np.ndarray) -> float:
+        tail = 1 / (1 + np.exp(p[3:] - (has @ p[:3])[:, None]))
+        tail = np.column_stack([np.ones(400), tail, np.zeros(400)])
+        chance = tail[np.arange(400), grades] - tail[np.arange(400), grades + 1]
+        return np.log(chance).sum() - (p[:3] ** 2).sum() / 2
+
+    best = np.array([0, 0, 0, -1.0, 1.0])
+    for _ in range(1_500):
+        best += 0.005 * np.array([likelihood(best + s) - likelihood(best - s) for s in np.eye(5) * 1e-4]) / 2e-4
+    model = quality.fit_ordinal([slots[h] for h in has], np.zeros((400, 4), np.float32), grades, min_gap=0, steps=600)
+    fitted = np.concatenate([model.weights[slots], model.thresholds])
+    assert fitted == pytest.approx(best, abs=0.02) and likelihood(fitted) == pytest.approx(likelihood(best), abs=0.01)
 
 
 def test_quality_of_odd_rows(spark, odd, none):
