@@ -23,7 +23,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without recurring lines; those that held nothing else go."""
-    cleaned = line_dedup.drop_recurring_lines(docs).where((F.col("dropped_lines") == 0) | (F.trim("text") != ""))
+    cleaned = line_dedup.drop_recurring_lines(docs).where((F.col("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
