@@ -15,17 +15,20 @@ Jaccard similarity of their sets reaches ``similarity``; linked documents form g
 4. Links are confirmed on the full shingle sets inside each candidate group, again
    skipping pairs that are connected, and the groups are the components of true links.
 
-Long posting lists and large candidate groups are cut into blocks, and every two blocks
-meet in one task, so no task holds an unbounded list and no link between blocks is lost.
+Long posting lists and large candidate groups are cut into blocks, so no task holds an
+unbounded list. All blocks meet the first one. Most members of a large group are near copies
+of each other and are connected by then; only members outside the largest component still
+meet the other blocks. So no link between blocks is lost, and a group of near copies costs
+about as much as it has members.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -173,14 +176,54 @@ def confirmed_groups(flat: np.ndarray, counts: np.ndarray, percent: int) -> np.n
     return label
 
 
-def _in_blocks(df: DataFrame, key: str, member: str, blocks: Column) -> DataFrame:
-    """Deal the members of each key over ``blocks`` blocks and let every two blocks meet:
-    adds ``meeting``, equal for the rows that one task must see together."""
-    own = F.pmod(F.xxhash64(member), F.col("_blocks"))
-    dealt = df.withColumn("_blocks", blocks).withColumn("_own", own)
-    met = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
-    pair = F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other"))
-    return met.withColumn("meeting", pair).drop("_blocks", "_own", "_other")
+def _block_links(members: DataFrame, task_weight: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components of all links between ``members`` (id, key, blocks, weight) of equal keys.
+
+    ``compare`` gets (id, meeting, task) and returns the links (src, dst) between ids of equal
+    ``meeting``; a task holds about ``task_weight``. The members of a key are dealt over its
+    ``blocks``. Members of the first block meet everybody. Of the others, those in the largest
+    component found so far are not compared with each other again.
+    """
+
+    def links(met: DataFrame) -> DataFrame:
+        meeting = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+        met = materialize(met.select("id", "weight", meeting.alias("meeting")))
+        tasks = max(1, (met.agg(F.sum("weight")).first()[0] or 0) // task_weight)
+        return compare(met.select("id", "meeting", F.pmod("meeting", F.lit(tasks)).alias("task")))
+
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    last = F.col("blocks") - 1
+    everybody = F.sequence(F.least(F.lit(1).cast("long"), last), last)
+    # the first block is 0 to all others, which bring their own number
+    first = dealt.withColumn("other", F.explode(F.when(F.col("own") == 0, everybody).otherwise(F.array("own"))))
+    stars = linked_components(links(first.withColumn("own", F.lit(0).cast("long"))))
+
+    apart = dealt.where(F.col("own") > 0)
+    if apart.isEmpty():
+        return stars
+    rooted = materialize(
+        apart.join(stars, F.col("id") == F.col("src"), "left").select(
+            "id", "key", "blocks", "weight", F.coalesce("dst", "id").alias("root")
+        )
+    )
+    sizes = rooted.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("key").agg(
+        F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("total")
+    ).where(F.col("top.n") < F.col("total"))
+    share = F.col("top.n") / F.col("total")
+    known = F.col("root") == F.col("top.root")
+    rest = rooted.join(materialize(largest), "key").select(
+        "id", "key", "weight", known.alias("known"),
+        F.ceil(F.col("blocks") * (1 - share)).alias("new_blocks"), F.ceil(F.col("blocks") * share).alias("known_blocks"),
+    )
+    place = F.xxhash64("id", F.lit(1))
+    rest = rest.withColumn(
+        "own",
+        F.when(F.col("known"), F.col("new_blocks") + F.pmod(place, "known_blocks")).otherwise(F.pmod(place, "new_blocks")),
+    )
+    until = F.col("new_blocks") + F.when(F.col("known"), 0).otherwise(F.col("known_blocks")) - 1
+    rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), until)))
+    return linked_components(stars.unionByName(links(rest)))
 
 
 def _candidate_groups(entries: DataFrame) -> DataFrame:
@@ -196,11 +239,9 @@ def _candidate_groups(entries: DataFrame) -> DataFrame:
         .where(F.size("pairs") >= MATCHES)
         .select("id", F.explode(F.slice("pairs", F.lit(1), F.size("pairs") - MATCHES + 1)).alias("p"))
     )
-    posted = _in_blocks(
-        rarest.select("id", "p.docs", "p.pair"), "pair", "id", F.ceil(F.col("docs") / LIST_ROWS)
+    posted = rarest.select(
+        "id", F.col("p.pair").alias("key"), F.ceil(F.col("p.docs") / LIST_ROWS).alias("blocks"), F.lit(1).alias("weight")
     )
-    posted = materialize(posted.select("id", "meeting"))
-    tasks = max(1, posted.count() // TASK_ROWS)
 
     def links(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -209,8 +250,10 @@ def _candidate_groups(entries: DataFrame) -> DataFrame:
         src, dst = zip(*found, strict=True) if found else ((), ())
         return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
-    rows = posted.join(entries.select("id", "signature"), "id").withColumn("task", F.pmod("meeting", F.lit(tasks)))
-    return linked_components(rows.groupBy("task").applyInArrow(links, "src long, dst long"))
+    def compare(met: DataFrame) -> DataFrame:
+        return met.join(entries, "id").groupBy("task").applyInArrow(links, "src long, dst long")
+
+    return _block_links(materialize(posted), TASK_ROWS, compare)
 
 
 def near_duplicates(
@@ -243,15 +286,13 @@ def near_duplicates(
     blocks = sized.groupBy("candidate").agg(
         F.greatest(
             F.ceil(F.sum("n_shingles") / GROUP_SHINGLES), F.ceil(F.count(F.lit(1)) / LIST_ROWS), F.lit(1)
-        ).alias("n_blocks")
+        ).alias("blocks")
     )
-    dealt = materialize(
-        _in_blocks(sized.join(blocks, "candidate"), "candidate", "id", F.col("n_blocks")).select(
-            "id", "n_shingles", "meeting"
+    grouped = materialize(
+        sized.join(materialize(blocks), "candidate").select(
+            "id", F.col("candidate").alias("key"), "blocks", F.col("n_shingles").alias("weight")
         )
     )
-    total = dealt.agg(F.sum("n_shingles")).first()[0] or 0
-    tasks = max(1, total // GROUP_SHINGLES)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -273,10 +314,12 @@ def near_duplicates(
         linked = label != np.arange(len(ids))
         return pa.table({"src": ids[linked], "dst": ids[label[linked]]})
 
-    wanted = texts.join(sized.select("id"), "id", "left_semi")
-    full = wanted.mapInArrow(sets, "id long, shingles array<long>").join(dealt.select("id", "meeting"), "id")
-    grouped = full.withColumn("task", F.pmod("meeting", F.lit(tasks))).groupBy("task")
-    links = linked_components(grouped.applyInArrow(confirm, "src long, dst long"))
+    def compare(met: DataFrame) -> DataFrame:
+        wanted = texts.join(met.select("id"), "id", "left_semi")
+        full = wanted.mapInArrow(sets, "id long, shingles array<long>").join(met, "id")
+        return full.groupBy("task").applyInArrow(confirm, "src long, dst long")
+
+    links = _block_links(grouped, GROUP_SHINGLES, compare)
 
     component = F.coalesce("dst", "first", "id")
     return (

@@ -8,6 +8,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from podium.llm import line_dedup, near_dedup
 
 
@@ -58,6 +60,27 @@ def test_groups_equal_brute_force(spark, monkeypatch, list_rows):
     assert all(r.kept == (i == expected[i]) for i, r in found.items())
 
 
+def test_connected_members_of_a_long_group_meet_once(spark):
+    """900 ids in 30 blocks, linked if equal modulo 1 or 2 groups: how often each is handed to a comparison."""
+
+    def handed(kinds: int) -> int:
+        seen = []
+
+        def compare(met):
+            seen.append(met.count())
+            same = met.withColumn("kind", F.col("id") % kinds)
+            first = same.groupBy("meeting", "kind").agg(F.min("id").alias("dst"))
+            return same.join(first, ["meeting", "kind"]).selectExpr("id AS src", "dst")
+
+        members = spark.range(900).selectExpr("id", "7L AS key", "30L AS blocks", "1 AS weight")
+        stars = near_dedup._block_links(members, 100, compare).collect()
+        assert len(stars) == 900 - kinds and all(r.dst == r.src % kinds for r in stars)
+        return sum(seen)
+
+    assert handed(1) < 2.5 * 900
+    assert handed(2) > 10 * 900
+
+
 def test_links_at_the_exact_threshold(spark):
     """8 of 10 shingles in common are a link, 7 of 9 are none."""
     base = [f"a{i}" for i in range(9)]
