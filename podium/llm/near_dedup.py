@@ -210,9 +210,12 @@ def _block_links(members: DataFrame, task_weight: int, compare: Callable[[DataFr
     largest = sizes.groupBy("key").agg(
         F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("total")
     ).where(F.col("top.n") < F.col("total"))
+    largest = materialize(largest)
+    if largest.isEmpty():
+        return stars
     share = F.col("top.n") / F.col("total")
     known = F.col("root") == F.col("top.root")
-    rest = rooted.join(materialize(largest), "key").select(
+    rest = rooted.join(largest, "key").select(
         "id", "key", "weight", known.alias("known"),
         F.ceil(F.col("blocks") * (1 - share)).alias("new_blocks"), F.ceil(F.col("blocks") * share).alias("known_blocks"),
     )
