@@ -6,7 +6,7 @@ member to the group's smallest member. Components of that edge list are found wi
 alternating large-star / small-star rounds of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (SoCC 2014): each round is a few grouped minimums and joins over
 the edges, the edge count never grows, and the rounds needed grow with the logarithm of
-the component size. At the fixed point every component is a star around its smallest
+the component size. The rounds end once every component is a star around its smallest
 member. Each round's edges are checkpointed, so lineage stays one round deep and a lost
 executor costs at most one round.
 
@@ -35,7 +35,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
         both.join(smallest, "u")
         .where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("src"), F.col("m").alias("dst"))
-        .distinct()
     )
 
 
@@ -52,16 +51,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return neighbours.unionByName(own).distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each ``src`` has one edge and no node is both a ``src`` and a ``dst``."""
+    sources = edges.select(F.col("src").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    centres = edges.select(F.col("dst").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    nodes = sources.unionByName(centres).groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles"))
+    return nodes.where("roles > 1").count() == 0
+
+
 def linked_components(edges: DataFrame) -> DataFrame:
     """Components of an edge list (``src``, ``dst``): each linked node, except the smallest
     of its component, as ``src`` with that smallest node as ``dst``."""
-    edges = materialize(edges.where(F.col("src") != F.col("dst")).distinct())
-    while True:
-        stepped = materialize(_small_star(_large_star(edges)))
-        same = edges.join(stepped, ["src", "dst"]).count()
-        if same == edges.count() == stepped.count():
-            return stepped
-        edges = stepped
+    falling = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    )
+    edges = materialize(falling.distinct())
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges
 
 
 def connected_components(members: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
