@@ -10,7 +10,7 @@ Jaccard similarity of their sets reaches ``similarity``; linked documents form g
    anybody shares is done. The others are posted under their rarest pairs only (prefix
    merging): two documents with ``MATCHES`` common pairs always meet under one of those.
 3. In each posting list collisions are counted over the whole signatures, skipping pairs
-   that are already connected; so a list gives a spanning forest, never all its pairs.
+   that are already connected; so a list gives a star per component, never all its pairs.
    Its components are candidate groups that hold every link.
 4. Links are confirmed on the full shingle sets inside each candidate group, again
    skipping pairs that are connected, and the groups are the components of true links.
@@ -123,14 +123,14 @@ def _roots(parent: np.ndarray) -> np.ndarray:
         parent = above
 
 
-def list_links(lists: np.ndarray, docs: np.ndarray, marks: np.ndarray) -> list[tuple[int, int]]:
-    """Links between entries of equal ``lists`` whose signatures agree in ``MATCHES`` places
-    or more: a spanning forest of them. Rows are compared with the d-th row before them,
-    for all lists at once, while any list is that long."""
+def list_links(lists: np.ndarray, docs: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Connect ``docs`` of equal ``lists`` whose signatures agree in ``MATCHES`` places or more:
+    each connected doc, except the smallest of its component, with that smallest one. Rows are
+    compared with the d-th row before them, for all lists at once, while any list is that long."""
     order = np.lexsort((docs, lists))
     lists, marks = lists[order], marks[order]
     names, code = np.unique(docs[order], return_inverse=True)
-    parent, links = np.arange(len(names)), []
+    parent = np.arange(len(names))
     at, step = np.arange(1, len(lists)), 1
     while len(at := at[(at >= step)]) and len(at := at[lists[at] == lists[at - step]]):
         parent = _roots(parent)
@@ -144,9 +144,10 @@ def list_links(lists: np.ndarray, docs: np.ndarray, marks: np.ndarray) -> list[t
                 b = parent[b]
             if a != b:
                 parent[max(a, b)] = min(a, b)
-                links.append((int(names[code[i]]), int(names[code[i - step]])))
         step += 1
-    return links
+    parent = _roots(parent)
+    linked = parent != np.arange(len(names))
+    return names[linked], names[parent[linked]]
 
 
 def confirmed_groups(flat: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
@@ -249,9 +250,8 @@ def _candidate_groups(entries: DataFrame) -> DataFrame:
     def links(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         marks = np.asarray(table.column("signature").combine_chunks().flatten()).reshape(-1, COORDINATES)
-        found = list_links(np.asarray(table.column("meeting")), np.asarray(table.column("id")), marks)
-        src, dst = zip(*found, strict=True) if found else ((), ())
-        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+        src, dst = list_links(np.asarray(table.column("meeting")), np.asarray(table.column("id")), marks)
+        return pa.table({"src": src, "dst": dst})
 
     def compare(met: DataFrame) -> DataFrame:
         return met.join(entries, "id").groupBy("task").applyInArrow(links, "src long, dst long")
