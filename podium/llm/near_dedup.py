@@ -41,7 +41,7 @@ MATCHES = 17
 LIST_ROWS = 1_000
 GROUP_SHINGLES = 300_000
 TASK_ROWS = 2_000
-WORD_LIMIT = 500_000
+WORD_LIMIT = 100_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Odd multipliers: one per word of a shingle, and one per signature coordinate.
 FACTORS = np.random.default_rng(20).integers(1, 2**63, 64 + COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)

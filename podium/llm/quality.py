@@ -38,7 +38,7 @@ from podium.llm.pieces import list_array, text_slices
 SHAPES = ("capitals", "symbol_end", "no_letter", "repeat")
 PUNCTUATION = ".,;:!?\"'()[]"
 SLOTS = 1 << 20
-WORD_LIMIT = 500_000
+WORD_LIMIT = 100_000
 
 
 @dataclass(frozen=True)
