@@ -87,6 +87,27 @@ def test_matching_on_invented_athletes(spark):
     assert found == {1: (1, 1, 3), 2: (1, 0, 3), 3: (1, 1, 3), 4: (4, 1, 2), 5: (4, 1, 2), 6: (6, 0, 2), 7: (6, 0, 2)}
 
 
+def test_names_like_no_other_give_no_links(spark, monkeypatch):
+    """Invented athletes: two differ in one letter of the first half, two of the second, the rest in many."""
+    names = ["Adela Fontane", "Adola Fontane", "Bruno Kessler", "Bruno Kessner", "Clara Immental", "Dorian Vesterlund", "Edda Quistorp"]
+    tables = {
+        "noc": [(1, "ALP", "Alpha")], "athletes": [(i, name, "F") for i, name in enumerate(names, 1)],
+        "games": [(1, "Summer", "London", 2012)], "sports": [], "sport_events": [], "athlete_event_medal": [],
+        "athlete_game": [(i, 1, 20, None, None, 1) for i in range(1, 8)],
+    }
+    linked = set()
+    components = matching.connected_components
+
+    def seen(links, member, group):
+        linked.update(r[member] for r in links.collect())
+        return components(links, member, group)
+
+    monkeypatch.setattr(matching, "connected_components", seen)
+    m = Model({t: spark.createDataFrame(rows, MODEL_SCHEMAS[t]) for t, rows in tables.items()})
+    assert found_groups(m) == {frozenset({1, 2}), frozenset({3, 4})}
+    assert linked == {1, 2, 3, 4}
+
+
 def test_duplicates_merge_unless_they_clash(spark, scratch):
     """Invented athletes: 1 to 4 are one person with a middle name, a wrong letter and another order, 5 was
     born later, and 6 and 7 met at one games."""
