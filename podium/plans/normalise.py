@@ -6,9 +6,10 @@ their reference rows by plain equality on natural keys, so a NULL in a compared
 drops the line. Conflicting duplicates (an id with two names,
 a participation with two ages) are kept as separate rows: the checks report them.
 
-Every build first reduces the lines to the distinct combinations it needs, then joins
-the (small, staged) reference tables; the lines are never shuffled
-on a low-cardinality key such as an edition or committee.
+Reference builds first reduce the lines to the distinct combinations they need. Participations
+and results are reduced once the (small, staged) reference tables have given them ids, so that
+ids are shuffled and not texts. The lines are never shuffled on a low-cardinality key such as an
+edition or committee.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def build_sport_events(flat: DataFrame, sports: DataFrame, games: DataFrame, siz
 
 
 def _athlete_lines(flat: DataFrame, columns: list[str], athletes: DataFrame | None) -> DataFrame:
-    lines = flat.where(F.col("id").isNotNull()).select(F.col("id").alias("athlete_id"), *columns).distinct()
+    lines = flat.where(F.col("id").isNotNull()).select(F.col("id").alias("athlete_id"), *columns)
     if athletes is not None:
         lines = lines.join(athletes.select("athlete_id"), "athlete_id", "left_semi")
     return lines
@@ -99,7 +100,7 @@ def build_athlete_game(
     team_ids = _lookup(noc.select("noc", "team", "noc_id"), sized)
     return lines.join(game_ids, EDITION).join(team_ids, ["noc", "team"]).select(
         "athlete_id", "game_id", "age", "height", "weight", "noc_id"
-    )
+    ).distinct()
 
 
 def build_athlete_event_medal(
@@ -119,6 +120,7 @@ def build_athlete_event_medal(
         _with_sport_and_games(lines, sports, games, sized)
         .join(event_ids, ["event", "sport_id", "game_id"])
         .select("athlete_id", "event_id", "medal")
+        .distinct()
     )
 
 

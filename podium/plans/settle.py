@@ -44,17 +44,30 @@ def loadable() -> Column:
     return reduce(lambda a, b: a & b, [*named, *fits, medal])
 
 
+def _numbered(rows: DataFrame, columns: list[str], number: str) -> DataFrame:
+    """The distinct values of ``columns``, each with a number of its own."""
+    return materialize(materialize(rows.select(*columns).distinct()).withColumn(number, F.monotonically_increasing_id()))
+
+
 def settle_lines(flat: DataFrame) -> DataFrame:
     """One row per distinct athlete, edition, sport, event and team of the loadable lines.
 
-    Each value is the latest delivered one that is not null; of equally late ones the greatest. Repeated lines
-    are reduced before any shuffle, and only then do an athlete's rows meet.
+    Each value is the latest delivered one that is not null; of equally late ones the greatest. Events and teams
+    are few, so numbers stand for their texts while lines are shuffled. Repeated lines are reduced to their latest
+    delivery before any shuffle, and only then do an athlete's rows meet.
     """
-    given = {c: F.when(F.col(c).isNotNull(), F.struct("delivered_at", c)) for c in SETTLED_BY}
-    rows = flat.where(loadable()).groupBy(*LINE_KEY).agg(*[F.max(latest).alias(c) for c, latest in given.items()])
-    for column, key in SETTLED_BY.items():
-        rows = rows.withColumn(column, F.max(column).over(Window.partitionBy(*key)))
-    return rows.select(*[F.col(f"{c}.{c}").alias(c) if c in SETTLED_BY else c for c in SETTLED_COLUMNS])
+    event, team = [*EDITION, "sport", "event"], ["noc", "team"]
+    lines = materialize(flat.where(loadable()).select(*SETTLED_COLUMNS, "delivered_at"))
+    events, teams = _numbered(lines, event, "event_number"), _numbered(lines, team, "team_number")
+    events = materialize(events.join(_numbered(events, EDITION, "edition_number"), EDITION))
+    numbers = ["id", "event_number", "edition_number", "team_number"]
+    rows = lines.join(events, event).join(teams, team).groupBy(*numbers, *SETTLED_BY).agg(F.max("delivered_at").alias("delivered_at"))
+    keys = {("name", "sex"): ["id"], ("age", "height", "weight"): ["id", "edition_number", "team_number"], ("medal",): ["id", "event_number"]}
+    for columns, key in keys.items():
+        latest = {c: F.max(F.when(F.col(c).isNotNull(), F.struct("delivered_at", c))).over(Window.partitionBy(*key))[c] for c in columns}
+        rows = rows.withColumns(latest)
+    settled = rows.select("id", "event_number", "team_number", *SETTLED_BY).distinct()
+    return settled.join(events, "event_number").join(teams, "team_number").select(*SETTLED_COLUMNS)
 
 
 def load_settled(spark: SparkSession, raw: DataFrame, store: str, quarantine: str, report: str) -> DataFrame:

@@ -65,3 +65,12 @@ def test_late_lines_never_shuffle_lines_by_edition(spark):
     df = delivery.late_lines(clean_lines(read_result_lines(spark, data_dir("sf0.01"))))
     plan = plan_text(df)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_settling_shuffles_lines_without_their_event_and_team(spark):
+    from podium.plans.settle import settle_lines
+    from podium.sources.delivery import load_results_csv
+
+    plan = plan_text(settle_lines(load_results_csv(spark, data_dir("sf0.001"))))
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert shuffles and not [line for line in shuffles if "city#" in line or "team#" in line]
