@@ -63,10 +63,9 @@ def _latest(lines: DataFrame, key: list[str], values: list[str]) -> DataFrame:
 
 
 def added_rows(flat: DataFrame, m: Model) -> dict[str, DataFrame]:
-    """Per table, the rows that ``flat`` adds to the model, staged. Those of ``athletes``,
+    """Per table, the rows that ``flat``, which is read many times, adds to the model, staged. Those of ``athletes``,
     ``athlete_game`` and ``athlete_event_medal`` carry ``conflict``: whether the delivery
     gave several values for the row; the latest line's are taken."""
-    flat = materialize(flat)
     with_id = flat.where(F.col("id").isNotNull()).withColumnRenamed("id", "athlete_id")
     added = {
         "noc": _new_references(m, "noc", flat.select("noc", "team").distinct(), "noc_id"),
@@ -122,7 +121,7 @@ def extend_model(spark: SparkSession, flat: DataFrame, store: str) -> DataFrame:
     had several values in the delivery.
     """
     m = Model.read(spark, store)
-    added = added_rows(flat, m)
+    added = added_rows(materialize(flat), m)
 
     def summary(table: str) -> tuple[str, int, int, int]:
         conflict: Column = F.col("conflict") if "conflict" in added[table].columns else F.lit(False)

@@ -58,7 +58,7 @@ def update_medal_table(spark: SparkSession, flat: DataFrame, store: str) -> Data
     tables and the medal table change in one step. Returns the codes and games whose counts or rank have
     changed; the same delivery again changes nothing. The first time, the medal table is counted in full.
     """
-    before = Model.read(spark, store)
+    before, flat = Model.read(spark, store), materialize(flat)
     added = added_rows(flat, before)
     added = {t: rows.select(*MODEL_SCHEMAS[t].names) for t, rows in added.items()}
     extended = before.replace(**{t: getattr(before, t).unionByName(rows) for t, rows in added.items()})

@@ -112,3 +112,11 @@ def test_csv_with_backslash_escaped_quotes(spark, scratch):
     row = clean_lines(read_result_csv(spark, folder, escape="\\")).first()
     assert row["name"] == 'A "Q" B, Jr'
     assert (row["id"], row["age"], row["medal"]) == (5, 22, "Gold")
+
+
+def test_java_compiles_the_cleaning_of_a_line(spark):
+    """Java only interprets methods of more than 8,000 bytes."""
+    plan = clean_lines(read_result_lines(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan()
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(plan)
+    assert 0 < max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
