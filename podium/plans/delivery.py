@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.cleaning import CLEAN_LINES_SQL, clean_lines
 from podium.operators.joins import lookup_join, materialize
+from podium.operators.keys import numbered_values
 from podium.plans import reports
 from podium.plans.normalise import build_model
 from podium.plans.validation import quarantine_reason
@@ -31,11 +32,22 @@ def dedupe_lines(flat: DataFrame) -> DataFrame:
     """One row per distinct set of the fifteen cleaned fields (NULLs equal), with the
     src_file and delivered_at of its first delivery and ``copies``, the lines that carried it.
 
-    Aggregated map-side first, so a line repeated many times costs one partial row per task.
+    Aggregated map-side first, so a line repeated many times costs one partial row per task. Tasks sort their
+    lines for that; numbers stand for the texts of teams and events, which are few, so that a line takes little memory.
     """
+    team = ["team", "noc"]
+    event = ["sex", "games", *EDITION, "sport", "event", "medal"]
+    flat = materialize(flat)
+    teams, events = numbered_values(flat, team, "team_number"), numbered_values(flat, event, "event_number")
+    lines = flat
+    for table, columns in ((teams, team), (events, event)):
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
+        lines = lines.join(table.withColumnsRenamed({c: f"_{c}" for c in columns}), same)
     first = F.min(F.struct("delivered_at", "src_file")).alias("first")
-    grouped = flat.groupBy(*CSV_FIELDS).agg(first, F.count(F.lit(1)).alias("copies"))
-    return grouped.select(*CSV_FIELDS, "first.src_file", "first.delivered_at", "copies")
+    kept = [c for c in CSV_FIELDS if c not in (*team, *event)]
+    grouped = lines.groupBy(*kept, "team_number", "event_number").agg(first, F.count(F.lit(1)).alias("copies"))
+    named = grouped.join(teams, "team_number").join(events, "event_number")
+    return named.select(*CSV_FIELDS, "first.src_file", "first.delivered_at", "copies")
 
 
 DEDUPE_LINES_SQL = f"""

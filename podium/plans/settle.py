@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.cleaning import CLEAN_LINES_SQL, clean_lines
 from podium.operators.joins import materialize
+from podium.operators.keys import numbered_values
 from podium.plans.normalise import build_model
 from podium.plans.validation import validate_or_fail
 from podium.schema import FLAT_TEXT_WIDTHS, MEDALS, NO_MEDAL
@@ -44,11 +45,6 @@ def loadable() -> Column:
     return reduce(lambda a, b: a & b, [*named, *fits, medal])
 
 
-def _numbered(rows: DataFrame, columns: list[str], number: str) -> DataFrame:
-    """The distinct values of ``columns``, each with a number of its own."""
-    return materialize(materialize(rows.select(*columns).distinct()).withColumn(number, F.monotonically_increasing_id()))
-
-
 def settle_lines(flat: DataFrame) -> DataFrame:
     """One row per distinct athlete, edition, sport, event and team of the loadable lines.
 
@@ -58,8 +54,8 @@ def settle_lines(flat: DataFrame) -> DataFrame:
     """
     event, team = [*EDITION, "sport", "event"], ["noc", "team"]
     lines = materialize(flat.where(loadable()).select(*SETTLED_COLUMNS, "delivered_at"))
-    events, teams = _numbered(lines, event, "event_number"), _numbered(lines, team, "team_number")
-    events = materialize(events.join(_numbered(events, EDITION, "edition_number"), EDITION))
+    events, teams = numbered_values(lines, event, "event_number"), numbered_values(lines, team, "team_number")
+    events = materialize(events.join(numbered_values(events, EDITION, "edition_number"), EDITION))
     numbers = ["id", "event_number", "edition_number", "team_number"]
     rows = lines.join(events, event).join(teams, team).groupBy(*numbers, *SETTLED_BY).agg(F.max("delivered_at").alias("delivered_at"))
     keys = {("name", "sex"): ["id"], ("age", "height", "weight"): ["id", "edition_number", "team_number"], ("medal",): ["id", "event_number"]}

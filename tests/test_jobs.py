@@ -284,3 +284,10 @@ def test_file_summary_adds_up(spark):
     reasons = validation.quarantine_bad_lines(lines).groupBy("src_file", "reason").count().collect()
     assert all(found[r.src_file][r.reason] == r["count"] for r in reasons)
     assert sum(r["medal_changes"] for r in found.values()) > 0
+
+
+def test_repeated_lines_are_found_without_sorting_event_texts(spark):
+    found = delivery.dedupe_lines(clean_lines(read_result_lines(spark, data_dir("sf0.001"))))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Exchange hashpartitioning(id#" in line]
+    assert grouped and all("event_number#" in line and " event#" not in line for line in grouped)
