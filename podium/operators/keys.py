load_settled_delivery: read and clean each delivered line once

Symptom: loading a delivery that contradicts itself parsed and cleaned its CSV files twice, and read the settled lines four times to find the names of teams, games, sports and events.
Evidence: over 2.8 million lines the load read 60.8 million rows and took 2,998 CPU seconds a GB. The two cleaning stages took 97 CPU seconds in all, partly because the filter cleaned its fields again in a generated method of 12,798 bytes, and Java only interprets methods of more than 8,000.
Fix: one pass cleans the lines and marks those that cannot be loaded, in a method of 7,569 bytes; the quarantine and the settled rows come from its staged result. The reference tables of a model are built from one distinct pass over the lines, which also serves refresh_model, validate_model and delivery_medal_table.
Effect: at 1 GB of input CPU 2770 -> 2086 s, shuffle 6.65 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 7.45 GB, longest task 71 -> 34 s, peak JVM execution memory of a task 907 -> 907 MB; at 6 GB of input CPU 14411 -> 9646 s, shuffle 41.31 -> 40.70 GB, spill 2.71 -> 2.58 GB, read 52.53 -> 45.66 GB, longest task 73 -> 36 s, peak JVM execution memory of a task 941 -> 1107 MB; with hot keys, at 1 GB of input CPU 2734 -> 1943 s, shuffle 6.85 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 7.55 GB, longest task 58 -> 32 s, peak JVM execution memory of a task 941 -> 773 MB.

@@ -52,6 +52,17 @@ def numbered_values(rows: DataFrame, columns: Sequence[str], number: str) -> Dat
     return materialize(materialize(rows.select(*columns).distinct()).withColumn(number, F.monotonically_increasing_id()))
 
 
+def distinct_values(rows: DataFrame, *keys: Sequence[str]) -> list[DataFrame]:
+    """The distinct values of each of several lists of columns, found in one pass over ``rows`` and staged.
+
+    Tasks reduce their rows to distinct values first, so values should be few: names that many rows share.
+    """
+    columns = list(dict.fromkeys(c for key in keys for c in key))
+    found = materialize(rows.groupingSets(keys, *columns).agg(F.grouping_id().alias("_left_out")))
+    left_out = [int("".join("01"[c not in key] for c in columns), 2) for key in keys]
+    return [found.where(F.col("_left_out") == code).select(*key) for key, code in zip(keys, left_out, strict=True)]
+
+
 def any_null(cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 

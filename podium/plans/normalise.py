@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.joins import materialize
-from podium.operators.keys import assign_ids
+from podium.operators.keys import assign_ids, distinct_values
 from podium.operators.parallel import run_concurrently
 from podium.sources.store import Model
 
@@ -127,20 +127,20 @@ def build_athlete_event_medal(
 def build_model(flat: DataFrame) -> Model:
     """All seven tables from one delivery.
 
-    Each reference table is staged once (the independent ones
-    concurrently), then joined as is by the builds that need it. Each build reads only
-    the line fields it needs and reduces them to distinct values map-side, so the
-    reference builds shuffle almost nothing.
+    One pass over the lines finds the teams and events that they name, reduced to distinct values
+    map-side, so it shuffles almost nothing; all reference tables are built from these. Each reference table is staged
+    once (the independent ones concurrently), then joined as is by the builds that need it.
     """
+    teams, events = distinct_values(flat, ["noc", "team"], ["event", "sport", *EDITION])
     refs = run_concurrently(
         {
-            "noc": lambda: build_noc(flat),
-            "games": lambda: build_games(flat),
-            "sports": lambda: build_sports(flat),
+            "noc": lambda: build_noc(teams),
+            "games": lambda: build_games(events),
+            "sports": lambda: build_sports(events),
         }
     )
     noc, games, sports = refs["noc"], refs["games"], refs["sports"]
-    sport_events = build_sport_events(flat, sports, games, sized=True)
+    sport_events = build_sport_events(events, sports, games, sized=True)
     return Model(
         {
             "noc": noc,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.cleaning import CLEAN_LINES_SQL, clean_lines
 from podium.operators.joins import materialize
-from podium.operators.keys import numbered_values
+from podium.operators.keys import distinct_values, numbered_values
 from podium.plans.normalise import build_model
 from podium.plans.validation import validate_or_fail
 from podium.schema import FLAT_TEXT_WIDTHS, MEDALS, NO_MEDAL
@@ -45,16 +45,19 @@ def loadable() -> Column:
     return reduce(lambda a, b: a & b, [*named, *fits, medal])
 
 
-def settle_lines(flat: DataFrame) -> DataFrame:
+def settle_lines(flat: DataFrame, staged: bool = False) -> DataFrame:
     """One row per distinct athlete, edition, sport, event and team of the loadable lines.
 
     Each value is the latest delivered one that is not null; of equally late ones the greatest. Events and teams
     are few, so numbers stand for their texts while lines are shuffled. Repeated lines are reduced to their latest
     delivery before any shuffle, and only then do an athlete's rows meet.
+
+    ``staged``: ``flat`` holds loadable lines only and is staged already, so it is read as given.
     """
     event, team = [*EDITION, "sport", "event"], ["noc", "team"]
-    lines = materialize(flat.where(loadable()).select(*SETTLED_COLUMNS, "delivered_at"))
-    events, teams = numbered_values(lines, event, "event_number"), numbered_values(lines, team, "team_number")
+    lines = flat if staged else materialize(flat.where(loadable()).select(*SETTLED_COLUMNS, "delivered_at"))
+    events, teams = distinct_values(lines, event, team)
+    events, teams = numbered_values(events, event, "event_number"), numbered_values(teams, team, "team_number")
     events = materialize(events.join(numbered_values(events, EDITION, "edition_number"), EDITION))
     numbers = ["id", "event_number", "edition_number", "team_number"]
     rows = lines.join(events, event).join(teams, team).groupBy(*numbers, *SETTLED_BY).agg(F.max("delivered_at").alias("delivered_at"))
@@ -66,6 +69,16 @@ def settle_lines(flat: DataFrame) -> DataFrame:
     return settled.join(events, "event_number").join(teams, "team_number").select(*SETTLED_COLUMNS)
 
 
+def sorted_out(raw: DataFrame) -> DataFrame:
+    """Cleaned lines with ``loadable``, and as ``line`` what was delivered if they are not.
+
+    As a column, the check reads the cleaned values; as a filter, Spark would clean them once more for it, in
+    a method too long for Java to compile.
+    """
+    cleaned = clean_lines(raw.withColumn("line", F.struct(*raw.columns)), keep=("line",)).withColumn("loadable", loadable())
+    return cleaned.select(*SETTLED_COLUMNS, "delivered_at", "loadable", F.when(~F.col("loadable"), F.col("line")).alias("line"))
+
+
 def load_settled(spark: SparkSession, raw: DataFrame, store: str, quarantine: str, report: str) -> DataFrame:
     """Replace the model under ``store`` by the one of a settled delivery; returns the settled rows.
 
@@ -73,9 +86,9 @@ def load_settled(spark: SparkSession, raw: DataFrame, store: str, quarantine: st
     any of it: a violated key or width is written to ``report`` and raises an error, and the stored model stays
     as it was.
     """
-    flat = clean_lines(raw.withColumn("line", F.struct(*raw.columns)), keep=("line",))
-    flat.where(~loadable()).select("line.*").write.mode("overwrite").parquet(quarantine)
-    settled = materialize(settle_lines(flat))
+    lines = materialize(sorted_out(raw))
+    lines.where(~F.col("loadable")).select("line.*").write.mode("overwrite").parquet(quarantine)
+    settled = materialize(settle_lines(lines.where("loadable").drop("loadable", "line"), staged=True))
     labelled = settled.withColumn("games", F.concat_ws(" ", "year", "season"))
     model = build_model(labelled)
     model = model.replace(**{t: materialize(getattr(model, t)) for t in ("athletes", "athlete_game", "athlete_event_medal")})

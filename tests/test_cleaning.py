@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.functions.cleaning import clean_lines, text_to_integer
+from podium.plans.settle import sorted_out
 from podium.schema import CSV_FIELDS, RAW_LINE_SCHEMA
 from podium.sources.delivery import read_result_csv, read_result_lines, write_flat
 
@@ -114,9 +115,16 @@ def test_csv_with_backslash_escaped_quotes(spark, scratch):
     assert (row["id"], row["age"], row["medal"]) == (5, 22, "Gold")
 
 
+def longest_method(df) -> int:
+    """Bytes of the longest method that Spark generates for ``df``. Java only interprets those of more than 8,000."""
+    debug = getattr(getattr(df.sparkSession._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(df._jdf.queryExecution().executedPlan())
+    return max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size()))
+
+
 def test_java_compiles_the_cleaning_of_a_line(spark):
-    """Java only interprets methods of more than 8,000 bytes."""
-    plan = clean_lines(read_result_lines(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan()
-    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
-    stages = debug.codegenStringSeq(plan)
-    assert 0 < max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+    assert 0 < longest_method(clean_lines(read_result_lines(spark, data_dir("sf0.001")))) < 8000
+
+
+def test_java_compiles_the_sorting_out_of_a_line(spark):
+    assert 0 < longest_method(sorted_out(read_result_lines(spark, data_dir("sf0.001")))) < 8000
